@@ -26,7 +26,7 @@ def _norm(value):
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
-    if value is pd.NaT:
+    if value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, decimal.Decimal):
         return float(value)

@@ -16,6 +16,18 @@ def cents(price) -> Column:
     return F.round(as_column(price), 2).cast("decimal(38,2)")
 
 
+def floor_div(a: Column, b: Column) -> Column:
+    """Exact floor of ``a / b`` for non-negative whole decimals, ``b > 0``.
+
+    Decimal division rounds its quotient to a fixed scale, so the floor of the rounded
+    quotient is corrected by one step when it overshoots or undershoots.
+    """
+    q0 = F.floor(F.try_divide(a, b)).cast("decimal(38,0)")
+    over = q0 * b > a
+    under = (q0 + F.lit(1)) * b <= a
+    return F.when(over, q0 - F.lit(1)).when(under, q0 + F.lit(1)).otherwise(q0).cast("decimal(38,0)")
+
+
 def ratio_half_up(numerator, denominator, digits: int) -> Column:
     """``numerator / denominator`` rounded half up to ``digits`` places, as a double.
 
@@ -25,7 +37,7 @@ def ratio_half_up(numerator, denominator, digits: int) -> Column:
     a = as_column(numerator).cast("decimal(38,0)")
     b = as_column(denominator).cast("decimal(38,0)")
     scale = 10**digits
-    scaled = F.floor(F.try_divide(a * F.lit(2 * scale) + b, b * F.lit(2))).cast("decimal(38,0)")
+    scaled = floor_div(a * F.lit(2 * scale) + b, b * F.lit(2))
     quotient = F.when(b > 0, scaled)
     return (quotient.cast(f"decimal(38,{digits})") / F.lit(scale)).cast("double")
 
@@ -35,7 +47,7 @@ def decimal_ratio_half_up(numerator, denominator, digits: int) -> Column:
     a = as_column(numerator).cast("decimal(38,0)")
     b = as_column(denominator).cast("decimal(38,0)")
     scale = 10**digits
-    scaled = F.floor(F.try_divide(a * F.lit(2 * scale) + b, b * F.lit(2))).cast("decimal(38,0)")
+    scaled = floor_div(a * F.lit(2 * scale) + b, b * F.lit(2))
     return F.when(b > 0, (scaled / F.lit(scale)).cast(f"decimal(38,{digits})"))
 
 

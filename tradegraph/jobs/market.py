@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tradegraph.jobs.sqlparts import half_up_decimal
 from tradegraph.operators import market
 from tradegraph.session import read_table, scratch_folder
 from tradegraph.sources.reports import read_report_csv, write_report_csv, write_sorted
@@ -104,9 +105,7 @@ SHARE_OF_VOLUME_SQL = f"""
 WITH d AS (SELECT {UTC_DATE} AS date, category, sum(round(price_usd, 2)) AS v FROM trades GROUP BY ALL),
 t AS (SELECT *, sum(v) OVER (PARTITION BY date) AS total FROM d)
 SELECT date, category,
-  CASE WHEN v IS NOT NULL AND total > 0
-       THEN (floor((2 * (v * 100)::HUGEINT * 1000000 + (total * 100)::HUGEINT) / (2 * (total * 100)::HUGEINT)) / 1000000)::DECIMAL(38,6)
-  END AS share_of_volume
+  CASE WHEN v IS NOT NULL THEN {half_up_decimal("v * 100", "total * 100", 6)} END AS share_of_volume
 FROM t
 """
 

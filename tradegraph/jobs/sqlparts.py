@@ -85,3 +85,18 @@ VIEW_TRADERS = (
 
 def with_clause(*parts: str) -> str:
     return "WITH " + ", ".join(parts) + " "
+
+
+def half_up_double(a: str, b: str, digits: int) -> str:
+    """SQL for ``a / b`` rounded half up to ``digits`` places, as a double; null if b is 0."""
+    scale = 10**digits
+    q = f"((2 * ({a})::HUGEINT * {scale} + ({b})::HUGEINT) // (2 * ({b})::HUGEINT))"
+    return f"(CASE WHEN ({b}) > 0 THEN {q}::DOUBLE / {scale} END)"
+
+
+def half_up_decimal(a: str, b: str, digits: int) -> str:
+    """As :func:`half_up_double`, as DECIMAL(38, digits)."""
+    scale = 10**digits
+    q = f"((2 * ({a})::HUGEINT * {scale} + ({b})::HUGEINT) // (2 * ({b})::HUGEINT))"
+    unit = "0." + "0" * (digits - 1) + "1"
+    return f"(CASE WHEN ({b}) > 0 THEN ({q}::DECIMAL(38,0) * {unit}::DECIMAL({digits + 1},{digits}))::DECIMAL(38,{digits}) END)"
