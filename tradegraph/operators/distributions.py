@@ -187,3 +187,36 @@ def weight_concentration(edges: DataFrame, top_n: int = 100, max_probability: fl
         "tail_weight",
         F.try_divide(F.col("tail_weight").cast("double"), total).alias("tail_share"),
     )
+
+
+def lag_in_order(df: DataFrame, partition: list[str], order: list[Column], value: str, partitions: int | None = None) -> DataFrame:
+    """``previous_value``: the value of the preceding row of the same group in ``order``.
+
+    As :func:`global_positions`, rows are range-partitioned on the group and a total order
+    and checkpointed, so a large group is spread over many tasks; the first row of a group
+    in each range partition takes the last row of the previous range partition when that
+    row belongs to the same group.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full = [F.col(c) for c in partition] + list(order)
+    ranged = df.repartitionByRange(parts, *full).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    group_w = Window.partitionBy("_part", *partition).orderBy(*order)
+    part_w = Window.partitionBy("_part").orderBy(*full)
+    local = ranged.select(
+        "*",
+        F.lag(value).over(group_w).alias("_prev"),
+        F.row_number().over(group_w).alias("_in_group"),
+        F.row_number().over(part_w).alias("_in_part"),
+        F.count(F.lit(1)).over(Window.partitionBy("_part")).alias("_rows"),
+    )
+    last = local.where(F.col("_in_part") == F.col("_rows")).select(
+        "_part", F.struct(*[F.col(c) for c in partition]).alias("_key"), F.col(value).alias("_last")
+    )
+    carry_w = Window.orderBy("_part")
+    carried = last.select("_part", F.lag("_key").over(carry_w).alias("_prev_key"), F.lag("_last").over(carry_w).alias("_prev_last"))
+    out = local.join(F.broadcast(carried), "_part")
+    same = F.col("_prev_key") == F.struct(*[F.col(c) for c in partition])
+    previous = F.when(F.col("_in_group") == 1, F.when(same, F.col("_prev_last"))).otherwise(F.col("_prev"))
+    return out.withColumn("previous_value", previous).drop("_part", "_prev", "_in_group", "_in_part", "_rows", "_prev_key", "_prev_last")
