@@ -176,7 +176,7 @@ SELECT seq, ts, {UTC_DATE} AS date, asset, seller, seller_username, buyer, buyer
 def clean_dataset_export(spark: SparkSession, root: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write the clean dataset sorted by time, category and collection; return what was written."""
     target = target or scratch_folder(spark, "clean-dataset")
-    write_sorted(market.clean_dataset(_trades(spark, root)), target, market.CLEAN_ORDER, overwrite)
+    write_sorted(market.clean_dataset(_trades(spark, root)), target, market.clean_order(), overwrite)
     return spark.read.parquet(target)
 
 

@@ -147,4 +147,6 @@ def clean_dataset(ledger: DataFrame) -> DataFrame:
     )
 
 
-CLEAN_ORDER = [F.col("ts").asc_nulls_first(), F.col("category").asc_nulls_first(), F.col("collection").asc_nulls_first()]
+def clean_order() -> list:
+    """Sort order of the clean dataset: time, then category, then collection, nulls first."""
+    return [F.col("ts").asc_nulls_first(), F.col("category").asc_nulls_first(), F.col("collection").asc_nulls_first()]

@@ -47,16 +47,15 @@ def view_result_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def write_view_results(df: DataFrame, path: str, columns: list[str], overwrite: bool = False) -> None:
-    """Write headerless metric parts, one folder per window size (``window_ms=<ms>``)."""
-    view_result_rows(df, columns).write.mode(_mode(overwrite)).options(**CSV_OPTIONS).option("header", "false").partitionBy(
-        "window_ms"
-    ).csv(path)
+    """Write headerless metric parts, one folder per window size (``window=<ms>``).
+
+    Every line starts with the view time in epoch ms and the window in ms.
+    """
+    rows = view_result_rows(df, columns).withColumn("window", F.col("window_ms"))
+    rows.write.mode(_mode(overwrite)).options(**CSV_OPTIONS).option("header", "false").partitionBy("window").csv(path)
 
 
 def write_sorted(df: DataFrame, path: str, order: list, overwrite: bool = False) -> None:
     """Write one data set globally sorted by ``order`` (range-partitioned, parallel write)."""
     df.orderBy(*order).write.mode(_mode(overwrite)).parquet(path)
 
-
-def with_header_lines(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in df.columns])
