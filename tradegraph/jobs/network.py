@@ -53,7 +53,8 @@ def _trades(spark: SparkSession, root: str) -> DataFrame:
 
 ASSET_VERTICES_SQL = """
 SELECT asset, f.collection, f.category, f.ts AS first_ts, sales FROM (
-  SELECT asset, arg_min({'collection': collection, 'category': category, 'ts': ts}, (ts, seq)) AS f,
+  SELECT asset, first({'collection': collection, 'category': category, 'ts': ts}
+                       ORDER BY ts, seq, collection NULLS FIRST, category NULLS FIRST) AS f,
          count(*)::BIGINT AS sales
   FROM trades GROUP BY asset)
 """

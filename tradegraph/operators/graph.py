@@ -22,7 +22,9 @@ EVENT_ORDER = ["ts", "seq", "step"]
 
 def asset_vertices(ledger: DataFrame) -> DataFrame:
     """One row per asset: collection and category of its earliest sale, that sale's time, sales."""
-    first = F.min_by(F.struct("collection", "category", "ts"), F.struct(*SALE_ORDER))
+    # Ties in (ts, seq) are repeated deliveries; ordering them by their values too keeps
+    # the result deterministic when copies disagree.
+    first = F.min(F.struct("ts", "seq", "collection", "category"))
     return ledger.groupBy("asset").agg(first.alias("f"), F.count(F.lit(1)).alias("sales")).select(
         "asset",
         F.col("f.collection").alias("collection"),
