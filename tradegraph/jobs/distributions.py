@@ -81,11 +81,9 @@ def _priced(trades: DataFrame, *extra) -> DataFrame:
 
 def price_tail_table(priced: DataFrame, groups: list[str], buckets: int = PRICE_BUCKETS) -> DataFrame:
     """Per priced row: tail probability (2 places), group total and percentage of it."""
-    scoped = groups or ["_scope"]
-    rows = priced if groups else priced.withColumn("_scope", F.lit(0))
-    counts = dist.tail_counts(rows, "price_usd", scoped, buckets)
+    counts = dist.tail_counts(priced, "price_usd", groups, buckets)
     total = F.col(dist.GROUP_SUM).cast("decimal(38,2)")
-    table = rows.join(counts.drop("rows"), [*scoped, "price_usd"]).select(
+    table = priced.join(counts.drop("rows"), [*groups, "price_usd"]).select(
         *groups,
         "seq",
         "price_usd",

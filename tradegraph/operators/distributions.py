@@ -34,9 +34,6 @@ def tail_counts(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
     by approximate quantiles of the distinct values, so no single task orders a whole group.
     """
     groups = list(groups)
-    if buckets and not groups:
-        whole = tail_counts(df.withColumn("_scope", F.lit(0)), value, ["_scope"], buckets)
-        return whole.drop("_scope")
     hist = value_histogram(df, value, groups)
     group_w = Window.partitionBy(*groups)
     if not buckets:
@@ -50,8 +47,13 @@ def tail_counts(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
             F.sum(F.col("rows") * F.col(value)).over(group_w).alias(GROUP_SUM),
         )
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = hist.groupBy(*groups).agg(F.percentile_approx(value, probs, 10 * buckets).alias("_bounds"))
-    hist_b = hist.join(bounds, groups, "inner")
+    quantiles = F.percentile_approx(value, probs, 10 * buckets)
+    if groups:
+        bounds = hist.groupBy(*groups).agg(quantiles.alias("_bounds"))
+        hist_b = hist.join(bounds, groups, "inner")
+    else:
+        # one small array of bucket bounds, evaluated once as a scalar subquery
+        hist_b = hist.withColumn("_bounds", hist.select(quantiles).scalar())
     hist_b = hist_b.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
     totals = hist_b.groupBy(*groups, "_bucket").agg(
         F.sum("rows").alias("_bucket_rows"), F.sum(F.col("rows") * F.col(value)).alias("_bucket_sum")
