@@ -24,16 +24,16 @@ def brute_tail(rows):
     return out
 
 
-@pytest.mark.parametrize("buckets", [None, 16])
-def test_tail_counts(values, buckets):
+@pytest.mark.parametrize("spread", [False, True])
+def test_tail_counts(values, spread):
     rows, df = values
-    got = {(r["g"], r["v"]): (r[dist.TAIL], r[dist.GROUP_ROWS]) for r in dist.tail_counts(df, "v", ["g"], buckets).collect()}
+    got = {(r["g"], r["v"]): (r[dist.TAIL], r[dist.GROUP_ROWS]) for r in dist.tail_counts(df, "v", ["g"], spread).collect()}
     assert got == brute_tail(rows)
 
 
-def test_tail_counts_whole_table_bucketed(values):
+def test_tail_counts_whole_table_spread(values):
     rows, df = values
-    got = {r["v"]: r[dist.TAIL] for r in dist.tail_counts(df, "v", [], 8).collect()}
+    got = {r["v"]: r[dist.TAIL] for r in dist.tail_counts(df, "v", [], spread=True).collect()}
     all_v = [v for _, _, v in rows]
     assert got == {v: sum(1 for x in all_v if x >= v) for v in set(all_v)}
 

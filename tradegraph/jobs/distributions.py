@@ -35,7 +35,6 @@ WINDOWS = (timedelta(days=1), timedelta(days=7), timedelta(days=30))
 YEAR_START = "2021-01-01 00:00:00"
 YEAR_END = "2021-04-30 00:00:00"
 WHOLE_AT = "2021-05-01 00:00:00"
-PRICE_BUCKETS = 256
 THRESHOLD_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95)
 STRENGTH_CUTOFFS = (2, 10, 100, 1000, 9000)
 
@@ -79,9 +78,9 @@ def _priced(trades: DataFrame, *extra) -> DataFrame:
     return trades.where(F.col("price_usd").isNotNull()).select(*extra, "seq", cents("price_usd").alias("price_usd"))
 
 
-def price_tail_table(priced: DataFrame, groups: list[str], buckets: int = PRICE_BUCKETS) -> DataFrame:
+def price_tail_table(priced: DataFrame, groups: list[str]) -> DataFrame:
     """Per priced row: tail probability (2 places), group total and percentage of it."""
-    counts = dist.tail_counts(priced, "price_usd", groups, buckets)
+    counts = dist.tail_counts(priced, "price_usd", groups, spread=True)
     total = F.col(dist.GROUP_SUM).cast("decimal(38,2)")
     table = priced.join(counts.drop("rows"), [*groups, "price_usd"]).select(
         *groups,
@@ -171,7 +170,7 @@ FROM g WHERE mean_price >= 0.01
 def price_ccdf_curve(spark: SparkSession, root: str) -> DataFrame:
     """One point per (scope, tail probability) at the mean price, overall and per category."""
     scoped = _scoped_prices(_trades(spark, root))
-    counts = dist.tail_counts(scoped, "price_usd", ["scope"], PRICE_BUCKETS)
+    counts = dist.tail_counts(scoped, "price_usd", ["scope"], spread=True)
     prob = ratio_half_up(F.col(dist.TAIL), F.col(dist.GROUP_ROWS), 2)
     points = (
         counts.withColumn("probability", prob)
@@ -197,7 +196,7 @@ SELECT scope, p, max(price) FILTER (WHERE prob >= p)::DECIMAL(38,2) AS threshold
 def price_tail_thresholds(spark: SparkSession, root: str, probabilities=THRESHOLD_PROBABILITIES) -> DataFrame:
     """Prices marking the top 1, 5, 25, 50, 75 and 95 percent of sales, overall and per category."""
     scoped = _scoped_prices(_trades(spark, root))
-    counts = dist.tail_counts(scoped, "price_usd", ["scope"], PRICE_BUCKETS)
+    counts = dist.tail_counts(scoped, "price_usd", ["scope"], spread=True)
     return dist.tail_thresholds(counts, "price_usd", ["scope"], probabilities).select(
         "scope", "p", F.col("threshold").cast("decimal(38,2)").alias("threshold")
     )

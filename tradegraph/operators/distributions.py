@@ -3,9 +3,9 @@
 Every "CDF" of this domain is a tail probability P(X >= x): the share of a group's rows
 whose value is at least this row's value, equal for ties.  It is computed from a histogram
 of (group, value) counts rather than a window over raw rows, so a group with a hot value is
-one histogram row.  Nearly unique values (prices) are split into order-preserving buckets
-by approximate quantiles; exact running counts inside each bucket plus the counts of all
-higher buckets give exact tail counts without a global sort.
+one histogram row.  Nearly unique values (prices) are split into order-preserving ranges
+by range partitioning; exact running counts inside each range plus the counts of all
+higher ranges give exact tail counts without a single-task global sort.
 """
 
 from __future__ import annotations
@@ -27,16 +27,20 @@ def value_histogram(df: DataFrame, value: str, groups: Sequence[str] = ()) -> Da
     return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def tail_counts(df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
-    """Per (group, value): ``tail_rows`` with a value >= it and the group's ``group_rows``.
+def tail_counts(df: DataFrame, value: str, groups: Sequence[str] = (), spread: bool = False) -> DataFrame:
+    """Per (group, value): ``tail_rows`` with a value >= it, the group's ``group_rows`` and
+    ``group_sum`` (the sum of its values).
 
-    With ``buckets`` the values of each group are first split into about that many ranges
-    by approximate quantiles of the distinct values, so no single task orders a whole group.
+    With ``spread``, for nearly unique values, the histogram is range-partitioned on
+    (group, value descending) and checkpointed, so Spark's sampled range bounds split
+    even a single group over many tasks; each task keeps exact running counts and small
+    per-task totals give every task its offset.  Without it, each group's histogram is
+    ordered in one task, which suits metrics with few distinct values.
     """
     groups = list(groups)
     hist = value_histogram(df, value, groups)
     group_w = Window.partitionBy(*groups)
-    if not buckets:
+    if not spread:
         running = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return hist.select(
             *groups,
@@ -46,38 +50,35 @@ def tail_counts(df: DataFrame, value: str, groups: Sequence[str] = (), buckets:
             F.sum("rows").over(group_w).alias(GROUP_ROWS),
             F.sum(F.col("rows") * F.col(value)).over(group_w).alias(GROUP_SUM),
         )
-    probs = [i / buckets for i in range(1, buckets)]
-    quantiles = F.percentile_approx(value, probs, 10 * buckets)
-    if groups:
-        bounds = hist.groupBy(*groups).agg(quantiles.alias("_bounds"))
-        hist_b = hist.join(bounds, groups, "inner")
-    else:
-        # one small array of bucket bounds, evaluated once as a scalar subquery
-        hist_b = hist.withColumn("_bounds", hist.select(quantiles).scalar())
-    hist_b = hist_b.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
-    totals = hist_b.groupBy(*groups, "_bucket").agg(
-        F.sum("rows").alias("_bucket_rows"), F.sum(F.col("rows") * F.col(value)).alias("_bucket_sum")
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        hist.repartitionByRange(parts, *[F.col(g) for g in groups], F.col(value).desc())
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    higher = Window.partitionBy(*groups).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    local_w = Window.partitionBy("_part", *groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum("rows").over(local_w))
+    pieces = ranged.groupBy("_part", *groups).agg(F.sum("rows").alias("_piece_rows"), F.sum(F.col("rows") * F.col(value)).alias("_piece_sum"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        "_part",
         *groups,
-        "_bucket",
-        F.coalesce(F.sum("_bucket_rows").over(higher), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_rows").over(group_w).alias(GROUP_ROWS),
-        F.sum("_bucket_sum").over(group_w).alias(GROUP_SUM),
+        F.coalesce(F.sum("_piece_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_piece_rows").over(group_w).alias(GROUP_ROWS),
+        F.sum("_piece_sum").over(group_w).alias(GROUP_SUM),
     )
-    within = Window.partitionBy(*groups, "_bucket").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        hist_b.join(offsets, [*groups, "_bucket"])
-        .select(*groups, value, "rows", (F.col("_offset") + F.sum("rows").over(within)).alias(TAIL), GROUP_ROWS, GROUP_SUM)
+    return local.join(offsets, ["_part", *groups]).select(
+        *groups, value, "rows", (F.col("_offset") + F.col("_local")).alias(TAIL), GROUP_ROWS, GROUP_SUM
     )
 
 
 def with_tail_probability(
-    df: DataFrame, value: str, groups: Sequence[str] = (), digits: int | None = 2, name: str = "cumulative_probability", buckets: int | None = None
+    df: DataFrame, value: str, groups: Sequence[str] = (), digits: int | None = 2, name: str = "cumulative_probability", spread: bool = False
 ) -> DataFrame:
     """Each row with its tail probability in its group, rounded half up to ``digits``."""
-    counts = tail_counts(df, value, groups, buckets).drop("rows")
+    counts = tail_counts(df, value, groups, spread).drop("rows")
     prob = F.col(TAIL) / F.col(GROUP_ROWS) if digits is None else ratio_half_up(F.col(TAIL), F.col(GROUP_ROWS), digits)
     counts = counts.select(*groups, value, prob.alias(name), F.col(GROUP_SUM).alias(f"{name}_group_sum"))
     return df.join(counts, [*groups, value], "left")

@@ -46,19 +46,15 @@ def trader_strength(ledger: DataFrame, views: Views) -> DataFrame:
         .groupBy(VIEWS_COL, "trader", "date")
         .agg(F.sum("spent").alias("spent"), F.sum("gained").alias("gained"), F.sum("purchased").alias("purchased"), F.sum("sold").alias("sold"))
     )
-    per_view_day = (
-        explode_views(per_day)
-        .groupBy(*VIEW_KEY, "trader", "date")
-        .agg(F.sum("spent").alias("spent"), F.sum("gained").alias("gained"), F.sum("purchased").alias("purchased"), F.sum("sold").alias("sold"))
-    )
     return (
-        per_view_day.groupBy(*VIEW_KEY, "trader")
+        explode_views(per_day, views)
+        .groupBy(*VIEW_KEY, "trader")
         .agg(
             F.sum("spent").cast("decimal(38,18)").alias("spent"),
             F.sum("gained").cast("decimal(38,18)").alias("gained"),
             F.sum("purchased").cast("long").alias("purchased"),
             F.sum("sold").cast("long").alias("sold"),
-            F.count(F.lit(1)).alias("activity"),
+            F.count_distinct("date").alias("activity"),
         )
         .withColumn("strength", F.col("purchased") + F.col("sold"))
         .select(*VIEW_KEY, "trader", "spent", "gained", "purchased", "sold", "strength", "activity")
@@ -70,7 +66,7 @@ def activity_days(ledger: DataFrame, views: Views) -> DataFrame:
     sales = with_view_set(ledger.select("ts", "buyer", "seller"), views).withColumn("date", utc_date("ts"))
     days = sales.select(VIEWS_COL, "date", F.explode(F.array_distinct(F.array("buyer", "seller"))).alias("trader")).distinct()
     return (
-        explode_views(days)
+        explode_views(days, views)
         .groupBy(*VIEW_KEY, "trader")
         .agg(F.count_distinct("date").alias("activity"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     )
@@ -79,7 +75,7 @@ def activity_days(ledger: DataFrame, views: Views) -> DataFrame:
 def view_trade_pairs(ledger: DataFrame, views: Views) -> DataFrame:
     """Distinct buyer-to-seller pairs per view."""
     pairs = with_view_set(ledger.select("ts", "buyer", "seller"), views).select(VIEWS_COL, "buyer", "seller").distinct()
-    return explode_views(pairs).distinct()
+    return explode_views(pairs, views).distinct()
 
 
 def view_traders(ledger: DataFrame, views: Views) -> DataFrame:
@@ -194,7 +190,7 @@ def trader_portfolio(ledger: DataFrame, views: Views) -> DataFrame:
     )
     grouped = roles.groupBy(VIEWS_COL, "trader", "role", "collection", "category").agg(F.count(F.lit(1)).alias("trades"))
     return (
-        explode_views(grouped)
+        explode_views(grouped, views)
         .groupBy(*VIEW_KEY, "trader", "role", "collection", "category")
         .agg(F.sum("trades").cast("long").alias("trades"))
     )

@@ -97,16 +97,20 @@ class Views:
         return cond
 
     def view_set(self, ts="ts") -> Column:
-        """An array of ``struct(view_ts, window_ms)`` for every view holding a row at ``ts``."""
+        """The views holding a row at ``ts``: ``array<struct<window_ms, lo, hi>>``.
+
+        ``lo..hi`` is a range of grid indexes, one entry per window with a non-empty range;
+        index ``last_index + 1`` stands for an off-grid ``end``.  The compact ranges make a
+        cheap grouping key for pre-aggregation before the views are expanded.
+        """
         t = F.unix_micros(as_column(ts))
         start_us = micros(self.start)
         step_us = self.step // timedelta(microseconds=1)
         end_us = micros(self.end)
         k_max = self.last_index
-        parts = []
+        entries = []
         for w in self.windows:
             w_us = w // timedelta(microseconds=1)
-            w_ms = to_ms(w)
             lo = F.greatest(F.lit(0).cast("long"), _ceil_div(t - F.lit(start_us), step_us))
             if w_us == 0:
                 hi = F.lit(k_max).cast("long")
@@ -114,24 +118,18 @@ class Views:
             else:
                 hi = F.least(F.lit(k_max).cast("long"), _ceil_div(t + F.lit(w_us - start_us), step_us) - 1)
                 in_end = (t <= F.lit(end_us)) & (t > F.lit(end_us - w_us))
-            grid = F.when(
-                lo <= hi,
-                F.transform(
-                    F.sequence(lo, hi),
-                    lambda k: F.struct(
-                        F.timestamp_micros(k * F.lit(step_us) + F.lit(start_us)).alias("view_ts"),
-                        F.lit(w_ms).cast("long").alias("window_ms"),
-                    ),
-                ),
-            ).otherwise(F.array().cast(f"array<struct<view_ts:timestamp,window_ms:bigint>>"))
             if self.off_grid_end:
-                extra = F.when(
-                    in_end,
-                    F.array(F.struct(ts_literal(self.end).alias("view_ts"), F.lit(w_ms).cast("long").alias("window_ms"))),
-                ).otherwise(F.array().cast("array<struct<view_ts:timestamp,window_ms:bigint>>"))
-                grid = F.concat(grid, extra)
-            parts.append(grid)
-        return parts[0] if len(parts) == 1 else F.concat(*parts)
+                hi = F.when(in_end, F.lit(k_max + 1).cast("long")).otherwise(hi)
+            entries.append(F.struct(F.lit(to_ms(w)).cast("long").alias("window_ms"), lo.alias("lo"), hi.alias("hi")))
+        return F.filter(F.array(*entries), lambda e: e["lo"] <= e["hi"])
+
+    def index_time(self, k: Column) -> Column:
+        """The view time of grid index ``k`` (``last_index + 1`` is the off-grid end)."""
+        step_us = self.step // timedelta(microseconds=1)
+        grid = F.timestamp_micros(k * F.lit(step_us) + F.lit(micros(self.start)))
+        if self.off_grid_end:
+            return F.when(k > F.lit(self.last_index), ts_literal(self.end)).otherwise(grid)
+        return grid
 
     def key_columns(self) -> list[Column]:
         """Literal view key for a point view."""
@@ -139,21 +137,23 @@ class Views:
 
 
 def with_view_set(df: DataFrame, views: Views, ts="ts") -> DataFrame:
-    """Keep rows some view holds and add their ``views`` array."""
+    """Keep rows some view holds and add their ``views`` ranges (see :meth:`Views.view_set`)."""
     return df.where(views.prefilter(ts)).withColumn(VIEWS_COL, views.view_set(ts)).where(F.size(VIEWS_COL) > 0)
 
 
-def explode_views(df: DataFrame) -> DataFrame:
-    """One row per (row, view) from a ``views`` array, adding ``view_ts`` and ``window_ms``."""
+def explode_views(df: DataFrame, views: Views) -> DataFrame:
+    """One row per (row, view) from a ``views`` column, adding ``view_ts`` and ``window_ms``."""
     others = [c for c in df.columns if c != VIEWS_COL]
-    return df.select(F.inline(VIEWS_COL), *others)
+    per_window = df.select(F.inline(VIEWS_COL), *others)
+    indexed = per_window.select("window_ms", F.explode(F.sequence("lo", "hi")).alias("_k"), *others)
+    return indexed.select(views.index_time(F.col("_k")).alias("view_ts"), "window_ms", *others)
 
 
 def assign_views(df: DataFrame, views: Views, ts="ts") -> DataFrame:
     """One row per (row, view holding it), with ``view_ts`` and ``window_ms`` first."""
     if views.is_point:
         return df.where(views.prefilter(ts)).select(*views.key_columns(), *df.columns)
-    return explode_views(with_view_set(df, views, ts))
+    return explode_views(with_view_set(df, views, ts), views)
 
 
 def expand_intervals(df: DataFrame, views: Views, valid_from="valid_from", valid_to="valid_to") -> DataFrame:
