@@ -54,3 +54,33 @@ def decimal_ratio_half_up(numerator, denominator, digits: int) -> Column:
 def cents_units(price) -> Column:
     """A decimal(38,2) amount expressed as a whole number of cents."""
     return (as_column(price) * F.lit(100)).cast("decimal(38,0)")
+
+
+BILLION = 1_000_000_000
+
+
+def decimal_parts(amount) -> list[Column]:
+    """Split a decimal(38,18) amount into three longs for fast exact sums.
+
+    ``whole`` is the floor, ``nano`` the next nine decimal places and ``atto`` the last
+    nine.  Sums of longs stay in Spark's fast integer path, where sums of wide decimals
+    run on big-number arithmetic; :func:`combine_parts` rebuilds the exact decimal.
+    Amounts must lie within the range of a long.
+    """
+    value = as_column(amount).cast("decimal(38,18)")
+    whole = F.floor(value).cast("long")
+    frac = value - whole.cast("decimal(38,18)")
+    nano = F.floor(frac * F.lit(BILLION)).cast("long")
+    atto = ((frac * F.lit(BILLION) - nano.cast("decimal(38,18)")) * F.lit(BILLION)).cast("long")
+    return [whole, nano, atto]
+
+
+def combine_parts(whole, nano, atto) -> Column:
+    """The exact decimal(38,18) sum from summed ``decimal_parts``."""
+    w, n, a = as_column(whole), as_column(nano), as_column(atto)
+    n2 = n + F.floor(a / F.lit(BILLION)).cast("long")
+    a_rem = F.pmod(a, F.lit(BILLION))
+    w2 = w + F.floor(n2 / F.lit(BILLION)).cast("long")
+    n_rem = F.pmod(n2, F.lit(BILLION))
+    fraction = F.concat(F.lit("0."), F.lpad(n_rem.cast("string"), 9, "0"), F.lpad(a_rem.cast("string"), 9, "0")).cast("decimal(19,18)")
+    return (w2.cast("decimal(19,0)") + fraction).cast("decimal(38,18)")

@@ -28,7 +28,7 @@ from tradegraph.jobs.sqlparts import (
 from tradegraph.operators import distributions as dist
 from tradegraph.operators import metrics
 from tradegraph.plans.views import VIEW_KEY, Views
-from tradegraph.session import read_table
+from tradegraph.session import materialize, read_table
 
 DAY = timedelta(days=1)
 WINDOWS = (timedelta(days=1), timedelta(days=7), timedelta(days=30))
@@ -239,6 +239,7 @@ FROM view_strength
 
 def strength_ccdf_table(strength: DataFrame, groups: list[str]) -> DataFrame:
     """Strength and activity tail probabilities (11 places) and group totals."""
+    strength = materialize(strength)
     s = dist.with_tail_probability(strength, "strength", groups, 11, "strength_cumulative_probability")
     a = dist.with_tail_probability(s, "activity", groups, 11, "activity_cumulative_probability")
     return a.select(
@@ -266,7 +267,7 @@ FROM view_degree
 
 
 def degree_ccdf_table(degree: DataFrame, groups: list[str]) -> DataFrame:
-    d = dist.with_tail_probability(degree, "total_degree", groups, 11, "cumulative_probability")
+    d = dist.with_tail_probability(materialize(degree), "total_degree", groups, 11, "cumulative_probability")
     return d.select(
         *groups, "trader", "total_degree", "cumulative_probability", F.col("cumulative_probability_group_sum").cast("long").alias("total_connections")
     )
@@ -282,7 +283,7 @@ def whole_history_degree_ccdf(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weight_table(edges: DataFrame, groups: list[str], digits: int) -> DataFrame:
-    w = dist.with_tail_probability(edges, "weight", groups, digits, "cumulative_probability")
+    w = dist.with_tail_probability(materialize(edges), "weight", groups, digits, "cumulative_probability")
     return w.withColumn("total_weight", F.col("cumulative_probability_group_sum").cast("long")).withColumn(
         "percentage_of_total_weight", ratio_half_up(F.col("weight") * F.lit(100), F.col("total_weight"), 2)
     )

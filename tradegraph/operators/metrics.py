@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tradegraph.functions.numeric import combine_parts, decimal_parts
 from tradegraph.functions.time import utc_date
 from tradegraph.operators.graph import holdings, latest_sales, sale_intervals
 from tradegraph.plans.views import VIEW_KEY, VIEWS_COL, Views, explode_views, with_view_set
@@ -19,21 +20,35 @@ def _zero():
     return F.lit(0).cast("decimal(38,18)")
 
 
+PARTS = ("whole", "nano", "atto")
+
+
 def _roles(sales: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per (sale, role): the buyer's purchase and the seller's sale."""
+    """One row per (sale, role): the buyer's purchase and the seller's sale.
+
+    USD amounts travel as three long parts (see :func:`decimal_parts`); a null price is 0.
+    """
     extra = extra or []
-    price = F.coalesce(F.col("price_usd").cast("decimal(38,18)"), _zero())
+    parts = decimal_parts(F.coalesce(F.col("price_usd").cast("decimal(38,18)"), _zero()))
+    zero = F.lit(0).cast("long")
+    spent = [p.alias(f"spent_{n}") for p, n in zip(parts, PARTS)]
+    gained = [p.alias(f"gained_{n}") for p, n in zip(parts, PARTS)]
+    no_spent = [zero.alias(f"spent_{n}") for n in PARTS]
+    no_gained = [zero.alias(f"gained_{n}") for n in PARTS]
     return sales.select(
         *extra,
         F.inline(
             F.array(
-                F.struct(F.col("buyer").alias("trader"), price.alias("spent"), _zero().alias("gained"), F.lit(1).alias("purchased"), F.lit(0).alias("sold")),
-                F.struct(F.col("seller").alias("trader"), _zero().alias("spent"), price.alias("gained"), F.lit(0).alias("purchased"), F.lit(1).alias("sold")),
+                F.struct(F.col("buyer").alias("trader"), *spent, *no_gained, F.lit(1).alias("purchased"), F.lit(0).alias("sold")),
+                F.struct(F.col("seller").alias("trader"), *no_spent, *gained, F.lit(0).alias("purchased"), F.lit(1).alias("sold")),
             )
         ),
     )
 
 
+MEASURES = [f"{m}_{n}" for m in ("spent", "gained") for n in PARTS] + ["purchased", "sold"]
+
+
 def trader_strength(ledger: DataFrame, views: Views) -> DataFrame:
     """Per view and trader: USD spent and gained, purchases, sales, strength and active days.
 
@@ -44,20 +59,20 @@ def trader_strength(ledger: DataFrame, views: Views) -> DataFrame:
     per_day = (
         _roles(sales, [VIEWS_COL, "date"])
         .groupBy(VIEWS_COL, "trader", "date")
-        .agg(F.sum("spent").alias("spent"), F.sum("gained").alias("gained"), F.sum("purchased").alias("purchased"), F.sum("sold").alias("sold"))
+        .agg(*[F.sum(m).alias(m) for m in MEASURES])
     )
-    return (
-        explode_views(per_day, views)
-        .groupBy(*VIEW_KEY, "trader")
-        .agg(
-            F.sum("spent").cast("decimal(38,18)").alias("spent"),
-            F.sum("gained").cast("decimal(38,18)").alias("gained"),
-            F.sum("purchased").cast("long").alias("purchased"),
-            F.sum("sold").cast("long").alias("sold"),
-            F.count_distinct("date").alias("activity"),
-        )
-        .withColumn("strength", F.col("purchased") + F.col("sold"))
-        .select(*VIEW_KEY, "trader", "spent", "gained", "purchased", "sold", "strength", "activity")
+    totals = explode_views(per_day, views).groupBy(*VIEW_KEY, "trader").agg(
+        *[F.sum(m).alias(m) for m in MEASURES], F.count_distinct("date").alias("activity")
+    )
+    return totals.select(
+        *VIEW_KEY,
+        "trader",
+        combine_parts(*[F.col(f"spent_{n}") for n in PARTS]).alias("spent"),
+        combine_parts(*[F.col(f"gained_{n}") for n in PARTS]).alias("gained"),
+        F.col("purchased").cast("long").alias("purchased"),
+        F.col("sold").cast("long").alias("sold"),
+        (F.col("purchased") + F.col("sold")).cast("long").alias("strength"),
+        F.col("activity").cast("long").alias("activity"),
     )
 
 
