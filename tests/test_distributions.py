@@ -77,3 +77,13 @@ def test_tail_thresholds(spark):
     counts = dist.tail_counts(df.withColumn("s", F.lit("All")), "v", ["s"])
     got = {r["p"]: r["threshold"] for r in dist.tail_thresholds(counts, "v", ["s"], [0.2, 0.5, 1.0]).collect()}
     assert got == {0.2: 40.0, 0.5: 20.0, 1.0: 10.0}
+
+
+def test_numbered_in_group(values):
+    rows, df = values
+    out = dist.numbered_in_group(df, ["g"], [F.col("v"), F.col("id")], partitions=7).collect()
+    want = {}
+    for g in ("g1", "g2"):
+        for pos, r in enumerate(sorted([r for r in rows if r[1] == g], key=lambda r: (r[2], r[0])), start=1):
+            want[r[0]] = pos
+    assert {r["id"]: r["position"] for r in out} == want

@@ -128,6 +128,19 @@ def asset_history(spark: SparkSession, root: str) -> DataFrame:
     return graph.asset_history(_trades(spark, root))
 
 
+TRADER_HISTORY_SQL = """
+WITH e AS (SELECT seq, ts, asset, price_usd, buyer AS trader, 0 AS step, 'bought' AS role FROM trades
+           UNION ALL SELECT seq, ts, asset, price_usd, seller, 1, 'sold' FROM trades)
+SELECT trader, row_number() OVER (PARTITION BY trader ORDER BY ts, seq, step)::BIGINT AS position, seq, ts, asset, role, price_usd
+FROM e
+"""
+
+
+def trader_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each trader's purchases and sales in order."""
+    return graph.trader_history(_trades(spark, root))
+
+
 LEDGER_AS_OF_SQL = with_clause(point_cte(AS_OF_AT)) + """
 SELECT v.view_ts, v.window_ms, t.* FROM views v JOIN trades t ON t.ts <= v.view_ts
 """

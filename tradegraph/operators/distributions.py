@@ -223,3 +223,30 @@ def lag_in_order(df: DataFrame, partition: list[str], order: list[Column], value
     same = F.col("_prev_key") == F.struct(*[F.col(c) for c in partition])
     previous = F.when(F.col("_in_group") == 1, F.when(same, F.col("_prev_last"))).otherwise(F.col("_prev"))
     return out.withColumn("previous_value", previous).drop("_part", "_prev", "_in_group", "_in_part", "_rows", "_prev_key", "_prev_last")
+
+
+def numbered_in_group(df: DataFrame, groups: list[str], order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``position`` 1, 2, ... within each group in a total ``order``, without one task per group.
+
+    Rows are range-partitioned on (group, order) and checkpointed; each task numbers its
+    share of a group and adds the count of that group's rows in earlier tasks.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full = [F.col(g) for g in groups] + list(order)
+    ranged = df.repartitionByRange(parts, *full).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)))
+    pieces = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_piece"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_part", *groups, F.coalesce(F.sum("_piece").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        local.join(offsets, ["_part", *groups])
+        .withColumn("position", (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
+def value_frequencies(df: DataFrame, value: str) -> DataFrame:
+    """Each distinct value and how many rows hold it."""
+    return df.groupBy(value).agg(F.count(F.lit(1)).alias("rows"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tradegraph.functions.time import ts_literal, utc_date
+from tradegraph.operators.distributions import numbered_in_group
 from tradegraph.plans.views import VIEW_KEY, Views, assign_views, expand_intervals
 
 SALE_ORDER = ["ts", "seq"]
@@ -126,6 +127,29 @@ def asset_history(ledger: DataFrame) -> DataFrame:
     )
 
 
+def trader_history(ledger: DataFrame) -> DataFrame:
+    """Each trader's sales in order, as buyer ('bought') or seller ('sold').
+
+    Events are ordered by (ts, seq) with the purchase first within one sale, so a
+    self-trade gives two consecutive rows.  Positions are numbered per trader over
+    range-partitioned rows, so a very active address is spread over many tasks.
+    """
+    events = ledger.select(
+        "seq",
+        "ts",
+        "asset",
+        "price_usd",
+        F.inline(
+            F.array(
+                F.struct(F.col("buyer").alias("trader"), F.lit(0).alias("step"), F.lit("bought").alias("role")),
+                F.struct(F.col("seller").alias("trader"), F.lit(1).alias("step"), F.lit("sold").alias("role")),
+            )
+        ),
+    )
+    numbered = numbered_in_group(events, ["trader"], [F.col("ts"), F.col("seq"), F.col("step")])
+    return numbered.select("trader", "position", "seq", "ts", "asset", "role", "price_usd")
+
+
 def holdings(ledger: DataFrame, views: Views) -> DataFrame:
     """Live (trader, asset) ownership per view, with the time the current holding began.
 
