@@ -12,7 +12,7 @@ from tradegraph.jobs.sqlparts import VIEW_ROLES, VIEW_SALES, VIEW_STRENGTH, view
 from tradegraph.operators import market, metrics
 from tradegraph.plans.views import VIEW_KEY, Views
 from tradegraph.session import read_table, scratch_folder
-from tradegraph.sources.exports import LEDGER_COLUMNS, read_quoted_sales, read_ragged_sales, write_ledger
+from tradegraph.sources.exports import LEDGER_COLUMNS, latest_run, read_quoted_sales, read_ragged_sales, write_ledger
 from tradegraph.sources.reports import read_report_csv, write_report_csv, write_view_results
 
 DAY = timedelta(days=1)
@@ -47,14 +47,13 @@ FROM t WHERE ts IS NOT NULL AND pc IS NOT NULL AND coalesce(f[2], '') <> '' AND
 def load_quoted_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load export lines into the ledger with the quote-aware reader.
 
-    The ledger is written partitioned by date under ``target`` (replacing an earlier run)
-    with the quarantined lines beside it, and read back from there.
+    Each run writes the ledger partitioned by date, with the quarantined lines beside it,
+    as a new run under ``target``; the newest run is the table, and it is read back.
     """
     target = target or scratch_folder(spark, "quoted-export")
     sales, quarantine = read_quoted_sales(_lines(spark, root))
-    write_ledger(sales, f"{target}/ledger")
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/ledger").select(*LEDGER_COLUMNS)
+    write_ledger(sales, quarantine, target)
+    return spark.read.parquet(f"{latest_run(spark, target)}/ledger").select(*LEDGER_COLUMNS)
 
 
 def quarantined_export_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -193,7 +193,8 @@ def weight_concentration(edges: DataFrame, top_n: int = 100, max_probability: fl
 
 
 def lag_in_order(df: DataFrame, partition: list[str], order: list[Column], value: str, partitions: int | None = None) -> DataFrame:
-    """``previous_value``: the value of the preceding row of the same group in ``order``.
+    """``previous_value`` (the value of the preceding row of the same group in ``order``)
+    and ``position`` (1, 2, ... within the group).
 
     As :func:`global_positions`, rows are range-partitioned on the group and a total order
     and checkpointed, so a large group is spread over many tasks; the first row of a group
@@ -219,10 +220,17 @@ def lag_in_order(df: DataFrame, partition: list[str], order: list[Column], value
     )
     carry_w = Window.orderBy("_part")
     carried = last.select("_part", F.lag("_key").over(carry_w).alias("_prev_key"), F.lag("_last").over(carry_w).alias("_prev_last"))
-    out = local.join(F.broadcast(carried), "_part")
+    pieces = ranged.groupBy("_part", *partition).agg(F.count(F.lit(1)).alias("_piece"))
+    earlier = Window.partitionBy(*partition).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_part", *partition, F.coalesce(F.sum("_piece").over(earlier), F.lit(0)).alias("_offset"))
+    out = local.join(F.broadcast(carried), "_part").join(offsets, ["_part", *partition])
     same = F.col("_prev_key") == F.struct(*[F.col(c) for c in partition])
     previous = F.when(F.col("_in_group") == 1, F.when(same, F.col("_prev_last"))).otherwise(F.col("_prev"))
-    return out.withColumn("previous_value", previous).drop("_part", "_prev", "_in_group", "_in_part", "_rows", "_prev_key", "_prev_last")
+    return (
+        out.withColumn("previous_value", previous)
+        .withColumn("position", (F.col("_offset") + F.col("_in_group")).cast("long"))
+        .drop("_part", "_prev", "_in_group", "_in_part", "_rows", "_prev_key", "_prev_last", "_offset")
+    )
 
 
 def numbered_in_group(df: DataFrame, groups: list[str], order: list[Column], partitions: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tradegraph.functions.time import ts_literal, utc_date
-from tradegraph.operators.distributions import numbered_in_group
+from tradegraph.operators.distributions import lag_in_order, numbered_in_group
 from tradegraph.plans.views import VIEW_KEY, Views, assign_views, expand_intervals
 
 SALE_ORDER = ["ts", "seq"]
@@ -116,14 +116,23 @@ def sale_intervals(ledger: DataFrame) -> DataFrame:
 
 
 def asset_history(ledger: DataFrame) -> DataFrame:
-    """Ordered sale history per asset with the previous buyer and broken chains."""
-    ordered = Window.partitionBy("asset").orderBy(*SALE_ORDER)
-    return (
-        ledger.select("asset", "seq", "ts", "seller", "buyer", "price_usd")
-        .withColumn("position", F.row_number().over(ordered).cast("long"))
-        .withColumn("previous_buyer", F.lag("buyer").over(ordered))
-        .withColumn("chain_broken", F.col("previous_buyer").isNotNull() & (F.col("previous_buyer") != F.col("seller")))
-        .select("asset", "position", "seq", "ts", "seller", "buyer", "price_usd", "previous_buyer", "chain_broken")
+    """Ordered sale history per asset with the previous buyer and broken chains.
+
+    Positions and previous buyers come from range-partitioned rows, so an asset traded
+    very often is spread over many tasks instead of one window partition.
+    """
+    sales = ledger.select("asset", "seq", "ts", "seller", "buyer", "price_usd")
+    ordered = lag_in_order(sales, ["asset"], [F.col("ts"), F.col("seq")], "buyer")
+    return ordered.select(
+        "asset",
+        "position",
+        "seq",
+        "ts",
+        "seller",
+        "buyer",
+        "price_usd",
+        F.col("previous_value").alias("previous_buyer"),
+        (F.col("previous_value").isNotNull() & (F.col("previous_value") != F.col("seller"))).alias("chain_broken"),
     )
 
 

@@ -14,6 +14,9 @@ tables, text files read with ``spark.read.text`` and streams alike.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tradegraph.functions.columns import try_cast
@@ -131,11 +134,32 @@ def read_ragged_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_ledger(sales: DataFrame, path: str) -> None:
-    """Write the ledger as Parquet partitioned by sale date, replacing any earlier run.
+def write_ledger(sales: DataFrame, quarantine: DataFrame, path: str) -> str:
+    """Write one load run: the ledger partitioned by sale date and the quarantined lines.
 
-    Rows are range-partitioned by (date, seq) first, so each task writes a contiguous run
-    of dates: few files per date, and a busy day is split over several tasks.
+    Each run goes to a new folder ``<path>/run=<time>-<id>``; the newest complete run is the
+    current table (see :func:`latest_run`), so a rerun replaces the table without appending
+    to it and without deleting anything.  Rows are range-partitioned by (date, seq) first,
+    so each task writes a contiguous run of dates and a busy day is split over several tasks.
     """
+    run = f"{path}/run={int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
     parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sales.repartitionByRange(parts, "date", "seq").write.mode("overwrite").partitionBy("date").parquet(path)
+    sales.repartitionByRange(parts, "date", "seq").write.mode("errorifexists").partitionBy("date").parquet(f"{run}/ledger")
+    quarantine.write.mode("errorifexists").parquet(f"{run}/quarantine")
+    return run
+
+
+def latest_run(spark, path: str) -> str:
+    """The newest complete load run under ``path``."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    runs = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "quarantine/_SUCCESS")
+        if status.isDirectory() and name.startswith("run=") and fs.exists(done):
+            runs.append(name)
+    if not runs:
+        raise FileNotFoundError(f"no complete load run under {path}")
+    return f"{path}/{max(runs)}"

@@ -1,23 +1,26 @@
 """An idempotent changelog sink for update-mode streams.
 
-Every micro-batch writes its updated rows to ``<path>/batch=<id>``, replacing that folder
-if the batch is replayed after a failure, so a restart never double counts.  The current
-table is the latest row per key across batches.
+Every micro-batch writes its updated rows to a new folder ``<path>/batch=<id>/attempt=<uuid>``.
+A batch replayed after a failure carries the same rows as its first attempt, and the
+current table keeps only the latest row per key across batches, so replays neither double
+count nor need anything deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch of updated rows; replaying a batch id overwrites it."""
-    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Write one micro-batch of updated rows as a new attempt folder of that batch."""
+    batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def current_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     """The latest version of every key in a changelog."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in key and c != "batch"]
+    values = [c for c in log.columns if c not in key and c not in ("batch", "attempt")]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -1,15 +1,18 @@
 """One current-state row per asset, merged batch by batch as trades arrive.
 
-The stored table is versioned: merging batch ``n`` reads the newest version older than
-``n``, combines it with the batch's per-asset aggregates, and writes version ``n``
-(replacing it if the batch is replayed).  Rerunning a batch therefore leaves the table
-unchanged, and the current table is the newest version.  All fields merge associatively:
+The stored table is versioned: merging batch ``n`` reads the newest complete version older
+than ``n``, combines it with the batch's per-asset aggregates, and writes version ``n`` to a
+new folder.  A batch whose version is already complete is skipped, so rerunning a batch
+leaves the table unchanged and nothing is ever deleted; the current table is the newest
+complete version.  All fields merge associatively:
 the earliest sale by (ts, seq) gives the immutable collection and category, the latest
 gives the mutable fields, and sale counts add.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 STATE_COLUMNS = ["asset", "first", "last", "sales"]
@@ -40,26 +43,32 @@ def merge_state(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Complete versions under ``root``: batch id to folder."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    found = []
+        return {}
+    found: dict[int, str] = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+            batch = int(name[2:].split("-", 1)[0])
+            found[batch] = min(found.get(batch, name), name)
+    return {b: f"{root}/{n}" for b, n in found.items()}
 
 
 def upsert_batch(trades: DataFrame, root: str, batch_id: int) -> None:
     """Merge one batch of trades into the versioned asset table under ``root``."""
     spark = trades.sparkSession
-    older = [v for v in _versions(spark, root) if v < batch_id]
-    stored = spark.read.parquet(f"{root}/v={older[-1]}") if older else None
-    merge_state(stored, batch_state(trades)).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    versions = _versions(spark, root)
+    if batch_id in versions:
+        return
+    older = sorted(v for v in versions if v < batch_id)
+    stored = spark.read.parquet(versions[older[-1]]) if older else None
+    merged = merge_state(stored, batch_state(trades))
+    merged.write.mode("errorifexists").parquet(f"{root}/v={batch_id:012d}-{uuid.uuid4().hex}")
 
 
 def current_assets(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +76,7 @@ def current_assets(spark: SparkSession, root: str) -> DataFrame:
     versions = _versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no asset table under {root}")
-    state = spark.read.parquet(f"{root}/v={versions[-1]}")
+    state = spark.read.parquet(versions[max(versions)])
     return asset_rows(state)
 
 
