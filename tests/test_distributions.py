@@ -31,6 +31,16 @@ def test_tail_counts(values, spread):
     assert got == brute_tail(rows)
 
 
+def test_tail_counts_log_buckets(values):
+    rows, df = values
+    got = {(r["g"], r["v"]): (r[dist.TAIL], r[dist.GROUP_ROWS]) for r in dist.tail_counts(df, "v", ["g"], bucket=dist.log_bucket).collect()}
+    assert got == brute_tail(rows)
+    signed = df.withColumn("v", F.col("v") - 2500)
+    shifted = {(g, v - 2500) for g, v in brute_tail(rows)}
+    got = {(r["g"], r["v"]) for r in dist.tail_counts(signed, "v", ["g"], bucket=dist.log_bucket).collect()}
+    assert got == shifted
+
+
 def test_tail_counts_whole_table_spread(values):
     rows, df = values
     got = {r["v"]: r[dist.TAIL] for r in dist.tail_counts(df, "v", [], spread=True).collect()}

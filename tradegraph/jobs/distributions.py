@@ -74,13 +74,18 @@ DEGREE_PARTS = (VIEW_SALES, VIEW_DEGREE)
 # ---------------------------------------------------------------- prices
 
 
+def price_bucket(price):
+    """Log-scale bucket of a cent price, for splitting price histograms over tasks."""
+    return dist.log_bucket(price * F.lit(100))
+
+
 def _priced(trades: DataFrame, *extra) -> DataFrame:
     return trades.where(F.col("price_usd").isNotNull()).select(*extra, "seq", cents("price_usd").alias("price_usd"))
 
 
 def price_tail_table(priced: DataFrame, groups: list[str]) -> DataFrame:
     """Per priced row: tail probability (2 places), group total and percentage of it."""
-    counts = dist.tail_counts(priced, "price_usd", groups, spread=True)
+    counts = dist.tail_counts(priced, "price_usd", groups, bucket=price_bucket)
     total = F.col(dist.GROUP_SUM).cast("decimal(38,2)")
     table = priced.join(counts.drop("rows"), [*groups, "price_usd"]).select(
         *groups,
@@ -170,7 +175,7 @@ FROM g WHERE mean_price >= 0.01
 def price_ccdf_curve(spark: SparkSession, root: str) -> DataFrame:
     """One point per (scope, tail probability) at the mean price, overall and per category."""
     scoped = _scoped_prices(_trades(spark, root))
-    counts = dist.tail_counts(scoped, "price_usd", ["scope"], spread=True)
+    counts = dist.tail_counts(scoped, "price_usd", ["scope"], bucket=price_bucket)
     prob = ratio_half_up(F.col(dist.TAIL), F.col(dist.GROUP_ROWS), 2)
     points = (
         counts.withColumn("probability", prob)
@@ -196,7 +201,7 @@ SELECT scope, p, max(price) FILTER (WHERE prob >= p)::DECIMAL(38,2) AS threshold
 def price_tail_thresholds(spark: SparkSession, root: str, probabilities=THRESHOLD_PROBABILITIES) -> DataFrame:
     """Prices marking the top 1, 5, 25, 50, 75 and 95 percent of sales, overall and per category."""
     scoped = _scoped_prices(_trades(spark, root))
-    counts = dist.tail_counts(scoped, "price_usd", ["scope"], spread=True)
+    counts = dist.tail_counts(scoped, "price_usd", ["scope"], bucket=price_bucket)
     return dist.tail_thresholds(counts, "price_usd", ["scope"], probabilities).select(
         "scope", "p", F.col("threshold").cast("decimal(38,2)").alias("threshold")
     )

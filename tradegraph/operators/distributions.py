@@ -27,10 +27,25 @@ def value_histogram(df: DataFrame, value: str, groups: Sequence[str] = ()) -> Da
     return df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def tail_counts(df: DataFrame, value: str, groups: Sequence[str] = (), spread: bool = False) -> DataFrame:
+def log_bucket(value: Column, per_doubling: int = 8) -> Column:
+    """A monotone bucket of a number on a log scale: about ``per_doubling`` buckets per
+    doubling, negative values mirrored below zero.  For amounts in cents a bucket spans
+    about 9% of its value, so it holds few distinct cent amounts."""
+    v = value.cast("double")
+    up = F.floor(F.log2(F.abs(v) + F.lit(1.0)) * F.lit(per_doubling)).cast("long")
+    return F.when(v >= 0, up).otherwise(F.lit(-1) - up)
+
+
+def tail_counts(
+    df: DataFrame, value: str, groups: Sequence[str] = (), spread: bool = False, bucket=None
+) -> DataFrame:
     """Per (group, value): ``tail_rows`` with a value >= it, the group's ``group_rows`` and
     ``group_sum`` (the sum of its values).
 
+    With ``bucket``, a monotone function of the value (such as :func:`log_bucket`), each
+    group's histogram is split into value ranges: exact running counts within a range plus
+    the counts of all higher ranges of the group give the tail counts.
+
     With ``spread``, for nearly unique values, the histogram is range-partitioned on
     (group, value descending) and checkpointed, so Spark's sampled range bounds split
     even a single group over many tasks; each task keeps exact running counts and small
@@ -40,6 +55,8 @@ def tail_counts(df: DataFrame, value: str, groups: Sequence[str] = (), spread: b
     groups = list(groups)
     hist = value_histogram(df, value, groups)
     group_w = Window.partitionBy(*groups)
+    if bucket is not None:
+        return _bucketed_tails(hist, value, groups, bucket)
     if not spread:
         running = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return hist.select(
@@ -74,6 +91,24 @@ def tail_counts(df: DataFrame, value: str, groups: Sequence[str] = (), spread: b
     )
 
 
+def _bucketed_tails(hist: DataFrame, value: str, groups: list[str], bucket) -> DataFrame:
+    keyed = hist.withColumn("_bucket", bucket(F.col(value)))
+    pieces = keyed.groupBy(*groups, "_bucket").agg(F.sum("rows").alias("_piece_rows"), F.sum(F.col("rows") * F.col(value)).alias("_piece_sum"))
+    group_w = Window.partitionBy(*groups)
+    higher = Window.partitionBy(*groups).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        *groups,
+        "_bucket",
+        F.coalesce(F.sum("_piece_rows").over(higher), F.lit(0)).alias("_offset"),
+        F.sum("_piece_rows").over(group_w).alias(GROUP_ROWS),
+        F.sum("_piece_sum").over(group_w).alias(GROUP_SUM),
+    )
+    within = Window.partitionBy(*groups, "_bucket").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return keyed.join(offsets, [*groups, "_bucket"]).select(
+        *groups, value, "rows", (F.col("_offset") + F.sum("rows").over(within)).alias(TAIL), GROUP_ROWS, GROUP_SUM
+    )
+
+
 def with_tail_probability(
     df: DataFrame, value: str, groups: Sequence[str] = (), digits: int | None = 2, name: str = "cumulative_probability", spread: bool = False
 ) -> DataFrame:
