@@ -49,6 +49,35 @@ def read_edge_weight_results(spark: SparkSession, root: str) -> DataFrame:
     return results.edge_weight_results(_lines(spark, root))
 
 
+STRENGTH_ROW_LINES = (
+    "p AS (SELECT result_line_id, epoch_ms(TRY_CAST(f[1] AS BIGINT)) AS view_ts, TRY_CAST(f[2] AS BIGINT) AS window_ms, f[3] AS trader, "
+    "TRY_CAST(f[4] AS DECIMAL(38,18)) AS spent, TRY_CAST(f[5] AS DECIMAL(38,18)) AS gained, TRY_CAST(f[6] AS BIGINT) AS purchased, "
+    "TRY_CAST(f[7] AS BIGINT) AS sold, TRY_CAST(f[8] AS BIGINT) AS strength, TRY_CAST(f[9] AS BIGINT) AS activity, "
+    "f[10] AS purchased_info, f[11] AS sold_info "
+    "FROM (SELECT result_line_id, string_split(line, ',') AS f FROM graph_result_lines "
+    "WHERE regexp_extract(file_name, '^results/([^/]+)/', 1) = 'trader_strength' AND trim(line) <> '') "
+    "WHERE len(f) = 11 AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL)"
+)
+
+READ_TRADER_STRENGTH_RESULTS_SQL = f"WITH {STRENGTH_ROW_LINES} SELECT * FROM p"
+
+
+def read_trader_strength_results(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the trader-strength result parts, one per valid line."""
+    return results.trader_strength_results(_lines(spark, root))
+
+
+READ_TRADER_DEGREE_RESULTS_SQL = f"""
+WITH {_parsed_sql("trader_degree", 6, {"trader": 3, "in_degree": 4, "out_degree": 5, "total_degree": 6})}
+SELECT result_line_id, view_ts, window_ms, trader, in_degree, out_degree, total_degree FROM p
+"""
+
+
+def read_trader_degree_results(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the trader-degree result parts, one per valid line."""
+    return results.trader_degree_results(_lines(spark, root))
+
+
 def rejected_edge_weight_lines(spark: SparkSession, root: str) -> DataFrame:
     """Edge-weight result lines that could not be read, with their line id and a reason."""
     return results.parse_results(_lines(spark, root), "edge_weight")[1]
