@@ -70,11 +70,18 @@ def replay(rows, view_ts, w):
     return held, weights, {t: tuple(v) for t, v in strength.items()}
 
 
+VIEW_CASES = [
+    Views.range(T0, T0 + timedelta(days=20), timedelta(days=1), [timedelta(0), timedelta(days=1), timedelta(days=3)]),
+    Views.range(T0, T0 + timedelta(days=20, hours=6), timedelta(days=1), [timedelta(days=1), timedelta(days=3)]),
+    Views.point(T0 + timedelta(days=9)),
+]
+
+
+@pytest.mark.parametrize("views", VIEW_CASES, ids=["cumulative", "windows", "point"])
 @pytest.mark.parametrize("seed", range(6))
-def test_network_matches_replay(spark, seed):
+def test_network_matches_replay(spark, seed, views):
     rows = random_ledger(seed)
     ledger = spark.createDataFrame(rows, SCHEMA).cache()
-    views = Views.range(T0, T0 + timedelta(days=20), timedelta(days=1), [timedelta(0), timedelta(days=1), timedelta(days=3)])
     held = {}
     for r in graph.holdings(ledger, views).collect():
         held.setdefault((r["view_ts"].timestamp(), r["window_ms"]), set()).add((r["trader"], r["asset"]))
@@ -84,6 +91,9 @@ def test_network_matches_replay(spark, seed):
     strength = {}
     for r in metrics.trader_strength(ledger, views).collect():
         strength.setdefault((r["view_ts"].timestamp(), r["window_ms"]), {})[r["trader"]] = (r["purchased"], r["sold"])
+    starts = {}
+    for r in graph.holdings(ledger, views).collect():
+        starts[(r["view_ts"].timestamp(), r["window_ms"], r["trader"], r["asset"])] = r["acquired_ts"].timestamp()
     for view_ts in views.view_times():
         for w in views.windows:
             key = (view_ts.timestamp(), int(w / timedelta(milliseconds=1)))
@@ -91,3 +101,24 @@ def test_network_matches_replay(spark, seed):
             assert held.get(key, set()) == want_held, key
             assert weights.get(key, {}) == want_weights, key
             assert strength.get(key, {}) == want_strength, key
+            for trader, asset in want_held:
+                assert starts[(*key, trader, asset)] == holding_start(rows, view_ts, w, trader, asset).timestamp()
+
+
+def holding_start(rows, view_ts, w, trader, asset):
+    """The first acquire after the trader's last release of the asset inside the view."""
+    events = []
+    for seq, ts, a, seller, _, buyer, *_ in rows:
+        if a == asset and in_view(ts, view_ts, w):
+            if buyer == trader:
+                events.append((ts, seq, 0))
+            if seller == trader:
+                events.append((ts, seq, 1))
+    events.sort()
+    start = None
+    for ts, _, step in events:
+        if step == 1:
+            start = None
+        elif start is None:
+            start = ts
+    return start

@@ -188,14 +188,15 @@ SELECT view_ts, window_ms, trader, asset FROM view_holdings
 
 def holdings_windowed(spark: SparkSession, root: str) -> DataFrame:
     """Per trailing-window view, assets bought in the window and still held at its end."""
-    return graph.holdings(_trades(spark, root), range_views()).drop("acquired_ts")
+    return graph.held_pairs(_trades(spark, root), range_views())
 
 
 # ---------------------------------------------------------------- metrics
 
 ASSET_SNAPSHOT_SQL_BODY = """,
 firsts AS (SELECT asset, f.collection, f.category FROM (
-             SELECT asset, arg_min({'collection': collection, 'category': category}, (ts, seq)) AS f
+             SELECT asset, first({'collection': collection, 'category': category}
+                                 ORDER BY ts, seq, collection NULLS FIRST, category NULLS FIRST) AS f
              FROM trades GROUP BY asset))
 SELECT l.view_ts, l.window_ms, l.asset, f.collection, f.category,
        coalesce(l.price_usd, 0)::DECIMAL(38,18) AS price_usd
@@ -324,7 +325,8 @@ def activity_days(spark: SparkSession, root: str) -> DataFrame:
 
 PORTFOLIO_CTE = """,
 firsts AS (SELECT asset, f.collection, f.category FROM (
-             SELECT asset, arg_min({'collection': collection, 'category': category}, (ts, seq)) AS f
+             SELECT asset, first({'collection': collection, 'category': category}
+                                 ORDER BY ts, seq, collection NULLS FIRST, category NULLS FIRST) AS f
              FROM trades GROUP BY asset)),
 portfolio AS (SELECT view_ts, window_ms, trader, role, f.collection, f.category, count(*)::BIGINT AS trades FROM (
     SELECT view_ts, window_ms, asset, buyer AS trader, 'bought' AS role FROM view_sales

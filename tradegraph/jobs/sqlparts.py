@@ -47,7 +47,7 @@ VIEW_HOLDINGS = (
 # The seller of each asset's latest sale inside each view.
 VIEW_LATEST = (
     "ranked_sales AS (SELECT *, row_number() OVER (PARTITION BY view_ts, window_ms, asset "
-    "ORDER BY ts DESC, seq DESC) AS rn FROM view_sales), "
+    "ORDER BY ts DESC, seq DESC, seller DESC NULLS LAST, buyer DESC NULLS LAST, price_usd DESC NULLS LAST) AS rn FROM view_sales), "
     "view_latest AS (SELECT view_ts, window_ms, asset, seller, price_usd FROM ranked_sales WHERE rn = 1)"
 )
 

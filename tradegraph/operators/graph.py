@@ -11,11 +11,14 @@ by expanding those intervals over the view grid (see :mod:`tradegraph.plans.view
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tradegraph.functions.time import ts_literal, utc_date
 from tradegraph.operators.distributions import lag_in_order, numbered_in_group
-from tradegraph.plans.views import VIEW_KEY, Views, assign_views, expand_intervals
+from tradegraph.plans.views import VIEW_KEY, VIEWS_COL, Views, assign_views, expand_intervals, explode_views, with_view_set
 
 SALE_ORDER = ["ts", "seq"]
 EVENT_ORDER = ["ts", "seq", "step"]
@@ -104,10 +107,14 @@ def sale_intervals(ledger: DataFrame) -> DataFrame:
     ``first_collection`` and ``first_category`` of the asset's earliest sale.  Repeated
     deliveries of one sale get an empty interval, except the last copy.
     """
-    ordered = Window.partitionBy("asset").orderBy(*SALE_ORDER)
-    first = F.first(F.struct("collection", "category")).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # ties in (ts, seq) are repeated deliveries; ordering them by their values keeps the
+    # latest sale and the first collection deterministic when copies disagree
+    ties = [F.col(c).asc_nulls_first() for c in ("seller", "buyer", "price_usd") if c in ledger.columns]
+    by_latest = Window.partitionBy("asset").orderBy(*SALE_ORDER, *ties)
+    by_first = Window.partitionBy("asset").orderBy(*SALE_ORDER, F.col("collection").asc_nulls_first(), F.col("category").asc_nulls_first())
+    first = F.first(F.struct("collection", "category")).over(by_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        ledger.withColumn("next_ts", F.lead("ts").over(ordered))
+        ledger.withColumn("next_ts", F.lead("ts").over(by_latest))
         .withColumn("_first", first)
         .withColumn("first_collection", F.col("_first.collection"))
         .withColumn("first_category", F.col("_first.category"))
@@ -159,34 +166,98 @@ def trader_history(ledger: DataFrame) -> DataFrame:
     return numbered.select("trader", "position", "seq", "ts", "asset", "role", "price_usd")
 
 
-def holdings(ledger: DataFrame, views: Views) -> DataFrame:
-    """Live (trader, asset) ownership per view, with the time the current holding began.
+def _cumulative_range(views: Views) -> bool:
+    """Range views with a whole-history window: every later view holds every earlier row."""
+    return not views.is_point and any(w == timedelta(0) for w in views.windows)
 
-    A trader holds an asset in a view when the trader's last event on it inside the view is
-    an acquire: exactly one holding interval is then live at the view's end.
-    """
+
+def _split_cumulative(views: Views) -> tuple[Views, Views | None]:
+    """The whole-history windows of a range, and the remaining windows if any."""
+    rest = tuple(w for w in views.windows if w != timedelta(0))
+    cumulative = replace(views, windows=(timedelta(0),))
+    return cumulative, (replace(views, windows=rest) if rest else None)
+
+
+def _bounded(ledger: DataFrame, views: Views, lower_too: bool) -> DataFrame:
     lower, upper = views.bounds()
-    events = ledger.where(F.col("ts") <= ts_literal(upper))
-    if lower is not None:
-        events = events.where(F.col("ts") > ts_literal(lower))
+    rows = ledger.where(F.col("ts") <= ts_literal(upper))
+    if lower_too and lower is not None:
+        rows = rows.where(F.col("ts") > ts_literal(lower))
+    return rows
+
+
+def _interval_holdings(ledger: DataFrame, views: Views) -> DataFrame:
+    """Holdings from intervals: each acquire is live until the trader's next event on the asset."""
+    events = _bounded(ledger, views, lower_too=not any(w == timedelta(0) for w in views.windows))
     return expand_intervals(ownership_intervals(events), views).select(
         *VIEW_KEY, "trader", "asset", F.col("run_start").alias("acquired_ts")
     )
 
 
+def held_pairs(ledger: DataFrame, views: Views) -> DataFrame:
+    """Live (trader, asset) ownership per view: ``view_ts, window_ms, trader, asset``.
+
+    A trader holds an asset in a view when the trader's last event on it inside the view is
+    an acquire: exactly one holding interval is then live at the view's end.  Intervals are
+    computed once from the events (one shuffle) and expanded only over the views where they
+    are live, so the work grows with holdings, not with the number of views.
+    """
+    return _interval_holdings(ledger, views).drop("acquired_ts")
+
+
+def holdings(ledger: DataFrame, views: Views) -> DataFrame:
+    """Live ownership per view with ``acquired_ts``, when the current holding began: the
+    first acquire after the trader's last release of the asset inside the view.
+
+    Views that hold all history up to their time (point views and whole-history windows)
+    read it from the intervals.  A trailing window can cut a run of acquires, so for those
+    the last release and the first later acquire are aggregated per view.
+    """
+    cumulative, rest = _split_cumulative(views)
+    if views.is_point or rest is None:
+        return _interval_holdings(ledger, views)
+    windowed = _windowed_holdings(ledger, rest)
+    if any(w == timedelta(0) for w in views.windows):
+        return _interval_holdings(ledger, cumulative).unionByName(windowed)
+    return windowed
+
+
+def _windowed_holdings(ledger: DataFrame, views: Views) -> DataFrame:
+    events = ownership_events(_bounded(ledger, views, lower_too=True))
+    pair = ["trader", "asset"]
+    order = F.struct("ts", "seq", "step")
+    release = F.when(F.col("step") == 1, F.struct("ts", "seq"))
+    tagged = with_view_set(events, views)
+    pre = tagged.groupBy(VIEWS_COL, *pair).agg(F.max(order).alias("last"), F.max(release).alias("released"))
+    held = (
+        explode_views(pre, views)
+        .groupBy(*VIEW_KEY, *pair)
+        .agg(F.max("last").alias("last"), F.max("released").alias("released"))
+        .where(F.col("last.step") == 0)
+    )
+    acquires = explode_views(tagged.where(F.col("step") == 0).select(VIEWS_COL, *pair, "ts", "seq"), views)
+    return (
+        acquires.join(held.select(*VIEW_KEY, *pair, "released"), [*VIEW_KEY, *pair])
+        .where(F.col("released").isNull() | (F.struct("ts", "seq") > F.col("released")))
+        .groupBy(*VIEW_KEY, *pair)
+        .agg(F.min("ts").alias("acquired_ts"))
+    )
+
+
 def latest_sales(ledger: DataFrame, views: Views) -> DataFrame:
     """Per view, each asset sold in it with its latest sale there by (ts, seq).
 
     Columns: view key, ``asset``, ``seq``, ``ts``, ``seller``, ``buyer``, ``price_usd``,
-    ``first_collection``, ``first_category``.
+    ``first_collection``, ``first_category``.  Each sale is the latest of its asset from its
+    time until the asset's next sale; that interval is computed once and expanded over the
+    views where it is live, like holdings.
     """
-    _, upper = views.bounds()
-    intervals = sale_intervals(
-        ledger.where(F.col("ts") <= ts_literal(upper)).select(
-            "asset", "seq", "ts", "seller", "buyer", "price_usd", "collection", "category"
-        )
+    sales = _bounded(ledger, views, lower_too=False).select(
+        "asset", "seq", "ts", "seller", "buyer", "price_usd", "collection", "category"
+    )
+    return expand_intervals(sale_intervals(sales), views, valid_from="ts", valid_to="next_ts").drop(
+        "next_ts", "collection", "category"
     )
-    return expand_intervals(intervals, views, valid_from="ts", valid_to="next_ts").drop("next_ts", "collection", "category")
 
 
 def sales_with_dates(ledger: DataFrame) -> DataFrame:

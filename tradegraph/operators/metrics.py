@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tradegraph.functions.numeric import combine_parts, decimal_parts
 from tradegraph.functions.time import utc_date
-from tradegraph.operators.graph import holdings, latest_sales, sale_intervals
+from tradegraph.operators.graph import held_pairs, latest_sales, sale_intervals
 from tradegraph.plans.views import VIEW_KEY, VIEWS_COL, Views, explode_views, with_view_set
 
 
@@ -120,7 +120,7 @@ def trader_degree(ledger: DataFrame, views: Views) -> DataFrame:
 
 def holding_degree(ledger: DataFrame, views: Views) -> DataFrame:
     """Per view and trader who traded in it: number of distinct assets held."""
-    held = holdings(ledger, views).groupBy(*VIEW_KEY, "trader").agg(F.count_distinct("asset").alias("degree"))
+    held = held_pairs(ledger, views).groupBy(*VIEW_KEY, "trader").agg(F.count_distinct("asset").alias("degree"))
     return (
         view_traders(ledger, views)
         .join(held, [*VIEW_KEY, "trader"], "left")
@@ -144,7 +144,7 @@ def mixed_degree(ledger: DataFrame, views: Views) -> DataFrame:
             )
         ),
     ).withColumn("kind", F.lit("trader"))
-    asset_ends = holdings(ledger, views).select(
+    asset_ends = held_pairs(ledger, views).select(
         *VIEW_KEY, "trader", F.col("asset").alias("neighbour"), F.lit(0).alias("is_in"), F.lit(1).alias("is_out"), F.lit("asset").alias("kind")
     )
     neighbours = (
@@ -174,7 +174,7 @@ def edge_weight(ledger: DataFrame, views: Views) -> DataFrame:
     The weight is not a trade count: an earlier holder is paired with the asset's latest
     seller even if the two never traded.
     """
-    held = holdings(ledger, views).select(*VIEW_KEY, F.col("trader").alias("buyer"), "asset")
+    held = held_pairs(ledger, views).select(*VIEW_KEY, F.col("trader").alias("buyer"), "asset")
     latest = latest_sales(ledger, views).select(*VIEW_KEY, "asset", "seller")
     return held.join(latest, [*VIEW_KEY, "asset"]).groupBy(*VIEW_KEY, "buyer", "seller").agg(F.count(F.lit(1)).alias("weight"))
 
