@@ -20,6 +20,8 @@ def plan_text(df) -> str:
         network.edge_weight_windowed,
         network.mixed_degree,
         market.market_totals,
+        market.top_buyer_daily_share,
+        market.collection_daily_volume,
         market.share_of_volume,
         distributions.price_ccdf,
         distributions.price_tail_thresholds,

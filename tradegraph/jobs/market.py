@@ -83,6 +83,32 @@ def daily_volume(spark: SparkSession, root: str) -> DataFrame:
     return market.daily_volume(_trades(spark, root))
 
 
+COLLECTION_DAILY_VOLUME_SQL = f"""
+SELECT {UTC_DATE} AS date, category, collection, count(*)::BIGINT AS sales,
+  sum(round(price_usd, 2))::DECIMAL(38,2) AS volume, count(DISTINCT buyer)::BIGINT AS buyers
+FROM trades GROUP BY ALL
+"""
+
+
+def collection_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, USD volume and distinct buyers per day and collection."""
+    return market.collection_daily_volume(_trades(spark, root))
+
+
+TOP_BUYER_DAILY_SHARE_SQL = f"""
+WITH top AS (SELECT buyer FROM trades GROUP BY buyer ORDER BY count(*) DESC, buyer LIMIT 1)
+SELECT {UTC_DATE} AS date, (SELECT buyer FROM top) AS top_buyer, count(*)::BIGINT AS sales,
+  count(*) FILTER (WHERE buyer = (SELECT buyer FROM top))::BIGINT AS top_buyer_sales,
+  (count(*) FILTER (WHERE buyer = (SELECT buyer FROM top)))::DOUBLE / count(*) AS share
+FROM trades GROUP BY ALL
+"""
+
+
+def top_buyer_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of sales bought by the most frequent buyer."""
+    return market.top_buyer_daily_share(_trades(spark, root))
+
+
 TRANSACTIONS_PER_DAY_SQL = f"SELECT {UTC_DATE} AS date, count(*)::BIGINT AS transactions FROM trades GROUP BY ALL"
 
 

@@ -68,6 +68,42 @@ def daily_volume(ledger: DataFrame) -> DataFrame:
     )
 
 
+def collection_daily_volume(ledger: DataFrame) -> DataFrame:
+    """Per (date, category, collection): sales, cent-rounded USD volume and distinct buyers.
+
+    A hot collection is one group per day; its sales combine map-side before the shuffle.
+    """
+    return (
+        with_date(ledger)
+        .groupBy("date", "category", "collection")
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.sum(cents("price_usd")).cast("decimal(38,2)").alias("volume"),
+            F.count_distinct("buyer").alias("buyers"),
+        )
+    )
+
+
+def top_buyer_daily_share(ledger: DataFrame) -> DataFrame:
+    """Per date: the share of sales bought by the address that buys most often overall.
+
+    The top buyer (most purchases, ties by address) is one value, evaluated once as a scalar
+    subquery; each day then counts the sales it bought.  A high share marks automated buying.
+    """
+    purchases = ledger.groupBy("buyer").agg(F.count(F.lit(1)).alias("n"))
+    top = purchases.select(F.min_by("buyer", F.struct((-F.col("n")).alias("m"), F.col("buyer").alias("b")))).scalar()
+    daily = with_date(ledger).groupBy("date").agg(
+        F.count(F.lit(1)).alias("sales"), F.count_if(F.col("buyer") == top).alias("top_buyer_sales")
+    )
+    return daily.select(
+        "date",
+        top.alias("top_buyer"),
+        "sales",
+        "top_buyer_sales",
+        (F.col("top_buyer_sales") / F.col("sales")).cast("double").alias("share"),
+    )
+
+
 def transactions_per_day(ledger: DataFrame) -> DataFrame:
     return sales_by(with_date(ledger), "date")
 
