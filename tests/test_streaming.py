@@ -6,6 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.fixtures import NINE_SALES, trades_frame
+from tests.test_sources import HEADER, SALE_LINE, lines_frame
+from tradegraph.sources.exports import read_quoted_sales
+from tradegraph.streaming import ingest
 from tradegraph.streaming import changelog, metrics, upsert
 from tradegraph.operators import graph
 
@@ -61,3 +64,19 @@ def test_upsert_is_idempotent_per_batch(spark):
     assert rows["n1"]["sales"] == 4 and rows["n1"]["seller"] == "C" and rows["n4"]["price_usd"] == 0
     batch = graph.asset_vertices(trades_frame(spark, NINE_SALES)).collect()
     assert {r["asset"]: r["category"] for r in batch} == {a: r["category"] for a, r in rows.items()}
+
+
+def test_export_ingest_resumes_without_loss_or_repeats(spark):
+    # Made-up export lines: a header, valid sales, a blank line and a short line.
+    lines = [HEADER] + [SALE_LINE.replace("n1", f"n{i}") for i in range(1, 9)] + ["", "x,n9,x"]
+    frame = lines_frame(spark, lines)
+    inbox = tempfile.mkdtemp(prefix="tradegraph-lines-")
+    work = tempfile.mkdtemp(prefix="tradegraph-ingest-")
+    for i, (lo, hi) in enumerate([(1, 5), (6, 11)]):
+        frame.where(F.col("line_id").between(lo, hi)).coalesce(1).write.parquet(os.path.join(inbox, f"batch-{i:04d}"))
+        stream = spark.readStream.schema(ingest.EXPORT_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(os.path.join(inbox, "*/"))
+        ingest.run_export_ingest(stream, f"{work}/out", f"{work}/cp")
+    got = sorted(r["seq"] for r in spark.read.parquet(f"{work}/out/ledger").collect())
+    want_sales, want_quarantine = read_quoted_sales(frame)
+    assert got == sorted(r["seq"] for r in want_sales.collect()) == list(range(2, 10))
+    assert sorted(r["line_id"] for r in spark.read.parquet(f"{work}/out/quarantine").collect()) == [r["line_id"] for r in want_quarantine.collect()] == [11]
