@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tradegraph.functions.columns import try_cast
+from tradegraph.functions.columns import as_column, try_cast
 from tradegraph.functions.numeric import cents
 from tradegraph.functions.text import strip_space
 from tradegraph.functions.time import parse_utc_time, utc_date
@@ -38,7 +38,7 @@ LEDGER_COLUMNS = [
 
 def quoted_fields(line="line") -> Column:
     """The fields of a CSV line split on commas outside quotes, unquoted and trimmed."""
-    raw = F.regexp_extract_all(F.col(line) if isinstance(line, str) else line, F.lit(QUOTED_FIELD), 1)
+    raw = F.regexp_extract_all(as_column(line), F.lit(QUOTED_FIELD), 1)
 
     def clean(x: Column) -> Column:
         t = strip_space(x)
