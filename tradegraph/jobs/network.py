@@ -68,7 +68,7 @@ def asset_vertices(spark: SparkSession, root: str) -> DataFrame:
 TRADER_VERTICES_SQL = """
 WITH a AS (SELECT seller AS trader, seller_username AS username, ts, seq, 0 AS role FROM trades
            UNION ALL SELECT buyer, buyer_username, ts, seq, 1 FROM trades),
-r AS (SELECT *, row_number() OVER (PARTITION BY trader ORDER BY ts, seq, role) AS rn FROM a)
+r AS (SELECT *, row_number() OVER (PARTITION BY trader ORDER BY ts, seq, role, username NULLS FIRST) AS rn FROM a)
 SELECT trader, username, ts AS first_ts FROM r WHERE rn = 1
 """
 

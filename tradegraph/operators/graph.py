@@ -52,7 +52,8 @@ def trader_appearances(ledger: DataFrame) -> DataFrame:
 
 def trader_vertices(ledger: DataFrame) -> DataFrame:
     """One row per address: the username on its earliest appearance and that time."""
-    first = F.min_by(F.struct("username", "ts"), F.struct("ts", "seq", "role"))
+    # copies of one sale that disagree on the username are ordered by it, nulls first
+    first = F.min(F.struct("ts", "seq", "role", "username"))
     return trader_appearances(ledger).groupBy("trader").agg(first.alias("f")).select(
         "trader", F.col("f.username").alias("username"), F.col("f.ts").alias("first_ts")
     )
