@@ -294,6 +294,14 @@ def mixed_degree(spark: SparkSession, root: str) -> DataFrame:
     return metrics.mixed_degree(_trades(spark, root), point_views())
 
 
+MIXED_DEGREE_WINDOWED_SQL = MIXED_DEGREE_SQL.replace(point_cte(POINT_AT), views_cte(RANGE_START, RANGE_END, DAY, TWO_DAYS))
+
+
+def mixed_degree_windowed(spark: SparkSession, root: str) -> DataFrame:
+    """Degrees in the network of traders and assets per trailing two-day view."""
+    return metrics.mixed_degree(_trades(spark, root), range_views())
+
+
 TRADER_STRENGTH_SQL = with_clause(point_cte(POINT_AT), VIEW_SALES, VIEW_ROLES, VIEW_STRENGTH) + "SELECT * FROM view_strength"
 
 
@@ -342,6 +350,14 @@ def trader_portfolio(spark: SparkSession, root: str) -> DataFrame:
     return metrics.trader_portfolio(_trades(spark, root), point_views())
 
 
+TRADER_PORTFOLIO_WINDOWED_SQL = with_clause(views_cte(RANGE_START, RANGE_END, DAY, TWO_DAYS), VIEW_SALES) + PORTFOLIO_CTE + "SELECT * FROM portfolio"
+
+
+def trader_portfolio_windowed(spark: SparkSession, root: str) -> DataFrame:
+    """Trades per trader, role, first collection and category in each trailing two-day view."""
+    return metrics.trader_portfolio(_trades(spark, root), range_views())
+
+
 PORTFOLIO_STRINGS_BODY = """,
 entries AS (SELECT view_ts, window_ms, trader, role,
    replace('(' || replace(coalesce(collection, ''), '_', '') || '_' || coalesce(category, '') || '_' || trades::VARCHAR || ')', ',', '_') AS entry
