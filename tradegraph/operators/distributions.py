@@ -3,9 +3,10 @@
 Every "CDF" of this domain is a tail probability P(X >= x): the share of a group's rows
 whose value is at least this row's value, equal for ties.  It is computed from a histogram
 of (group, value) counts rather than a window over raw rows, so a group with a hot value is
-one histogram row.  Nearly unique values (prices) are split into order-preserving ranges
-by range partitioning; exact running counts inside each range plus the counts of all
-higher ranges give exact tail counts without a single-task global sort.
+one histogram row.  Nearly unique values (prices) are split into order-preserving ranges,
+by a monotone bucket function or by range partitioning; exact running counts inside each
+range plus the counts of all higher ranges give exact tail counts without a single-task
+global sort.
 """
 
 from __future__ import annotations
