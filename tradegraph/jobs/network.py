@@ -25,7 +25,7 @@ from tradegraph.jobs.sqlparts import (
     with_clause,
 )
 from tradegraph.operators import graph, metrics
-from tradegraph.plans.views import VIEW_KEY, Views, assign_views
+from tradegraph.plans.views import VIEW_KEY, VIEWS_COL, Views, assign_views, explode_views, with_view_set
 from tradegraph.session import read_table
 
 DAY = timedelta(days=1)
@@ -401,3 +401,24 @@ def top_per_view(strength: DataFrame, k: int) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("view_ts", F.col("rank").cast("int"), "trader", "strength", "spent")
     )
+
+
+WEEKLY_COLLECTION_LEADERS_SQL = with_clause(views_cte(WEEKLY_START, WEEKLY_END, DAY, (timedelta(days=7),)), VIEW_SALES) + """,
+c AS (SELECT view_ts, collection, count(*)::BIGINT AS sales FROM view_sales GROUP BY ALL),
+r AS (SELECT view_ts, row_number() OVER (PARTITION BY view_ts ORDER BY sales DESC, collection ASC NULLS LAST) AS rank, collection, sales FROM c)
+SELECT view_ts, rank::INTEGER AS rank, collection, sales FROM r WHERE rank <= 5
+"""
+
+
+def weekly_collection_leaders(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The collections with the most sales in each trailing week of early 2021."""
+    views = Views.range(WEEKLY_START, WEEKLY_END, DAY, (timedelta(days=7),))
+    tagged = with_view_set(_trades(spark, root).select("ts", "collection"), views)
+    per_set = tagged.groupBy(VIEWS_COL, "collection").agg(F.count(F.lit(1)).alias("sales"))
+    per_view = explode_views(per_set, views).groupBy("view_ts", "collection").agg(F.sum("sales").cast("long").alias("sales"))
+    order = Window.partitionBy("view_ts").orderBy(F.col("sales").desc(), F.col("collection").asc_nulls_last())
+    return (
+        per_view.withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("view_ts", "rank", "collection", "sales")
+    )
