@@ -57,7 +57,8 @@ def test_odd_documents(odd_documents, no_documents):
 def test_large_groups_are_split_into_blocks(spark, monkeypatch):
     from tradegraph.llm import near_duplicates
 
-    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "SKETCH_BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "SET_BLOCK", 16)
     monkeypatch.setattr(near_duplicates, "SMALL_NODE", 32)
     base, rows = invented(7, 120), []
     for copy in range(150):

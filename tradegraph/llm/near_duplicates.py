@@ -30,11 +30,11 @@ from tradegraph.session import stored
 TREES = 6
 # Tokens that two texts at the threshold are expected to share among those a node selects.
 SHARED_AT_ROOT, SHARED_BELOW = 2.0, 4.0
-SMALL_NODE = 2048
+SMALL_NODE = 4096
 DEPTH = 3
 # Of 64 tokens, 32 in common: texts at a similarity of 0.75 have fewer about once in 100,000.
 LIKELY = 32
-BLOCK = 1024
+SKETCH_BLOCK, SET_BLOCK = 2048, 1024
 BROADCAST_ROWS = 2_000_000
 
 
@@ -137,14 +137,14 @@ def by_full_set(similarity_percent: int) -> Callable[[list[bytes]], Callable]:
     return compare
 
 
-def links_within(entries: DataFrame, compare: Callable[[list[bytes]], Callable]) -> DataFrame:
+def links_within(entries: DataFrame, compare: Callable[[list[bytes]], Callable], block: int) -> DataFrame:
     """Pairs (``a``, ``b``) that connect the linked ids of each node.
 
     ``entries`` has ``node``, ``id``, ``payload`` and the node's ``size``.  The ids of a node
-    larger than a block are dealt to blocks, and every two blocks meet, so no task holds more
+    larger than ``block`` are dealt to blocks, and every two blocks meet, so no task holds more
     than two blocks.
     """
-    parts = F.ceil(F.col("size") / BLOCK)
+    parts = F.ceil(F.col("size") / block)
     own = F.pmod(F.xxhash64("id"), parts)
     dealt = entries.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     dealt = dealt.select("node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "payload")
@@ -182,7 +182,7 @@ def likely_links(texts: DataFrame, similarity: float) -> DataFrame:
     for depth in range(DEPTH):
         large = entries.where(F.col("size") > SMALL_NODE)
         last = depth == DEPTH - 1 or large.isEmpty()
-        links = links_within(entries if last else entries.where(F.col("size") <= SMALL_NODE), by_sketch)
+        links = links_within(entries if last else entries.where(F.col("size") <= SMALL_NODE), by_sketch, SKETCH_BLOCK)
         found = links if found is None else found.union(links)
         if last:
             break
@@ -216,7 +216,7 @@ def duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> DataFrame
         return {"node": node, "id": ids, "size": size, "payload": [shingles(word_hashes(text)).tobytes() for text in texts.to_pylist()]}
 
     sets = map_columns(again, ["node", "id", "size", "text"], schema, lambda: full_sets)
-    links = links_within(sets, by_full_set(similarity_percent))
+    links = links_within(sets, by_full_set(similarity_percent), SET_BLOCK)
     copies = described.where("doc_id is not null and n_shingles > 0").select("words_hash", "doc_id").join(texts.select("words_hash", "id"), "words_hash")
     groups = connected_components(links.union(copies.where("doc_id <> id").select("doc_id", "id")))
     found = described.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
