@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = blocks.groupBy("part").agg(F.sum("n_ids").alias("total")).select(
         "part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("parts_before")
     )
-    placed = blocks.join(earlier, "part").withColumn("first", F.col("parts_before") + F.col("before"))
+    placed = blocks.join(F.broadcast(earlier), "part").withColumn("first", F.col("parts_before") + F.col("before"))
     key = StructField("doc_id", blocks.schema["doc_ids"].dataType.elementType)
     schema = StructType([key, StructField("start", LongType()), StructField("n_tokens", LongType()), StructField("ids_crc32", LongType())])
 
