@@ -18,7 +18,14 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    types = con.execute(f"DESCRIBE {sql}").fetchall()
+    wide = [name for name, kind, *_ in types if kind.startswith("DECIMAL")]
+    # A pandas frame would hold decimals as doubles, so they travel as text.
+    text = ", ".join(f'CAST("{name}" AS VARCHAR) AS "{name}"' for name in wide)
+    frame = con.execute(f"SELECT * REPLACE ({text}) FROM ({sql.strip().rstrip(';')})" if wide else sql).df()
+    for name in wide:
+        frame[name] = frame[name].map(lambda value: decimal.Decimal(value) if isinstance(value, str) else None).astype(object)
+    return frame
 
 
 def _norm(value):
@@ -28,8 +35,6 @@ def _norm(value):
         return None
     if value is pd.NaT or value is pd.NA:
         return None
-    if isinstance(value, decimal.Decimal):
-        return float(value)
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
     if isinstance(value, dt.datetime):

@@ -68,19 +68,20 @@ def decimal_parts(amount) -> list[Column]:
     Amounts must lie within the range of a long.
     """
     value = as_column(amount).cast("decimal(38,18)")
-    whole = F.floor(value).cast("long")
-    frac = value - whole.cast("decimal(38,18)")
-    nano = F.floor(frac * F.lit(BILLION)).cast("long")
-    atto = ((frac * F.lit(BILLION) - nano.cast("decimal(38,18)")) * F.lit(BILLION)).cast("long")
-    return [whole, nano, atto]
+    # Narrow types before each product: Spark drops decimal places of wide results.
+    fraction = F.pmod(value, F.lit(1)).cast("decimal(19,18)")
+    billionths = fraction * F.lit(BILLION)
+    rest = (billionths % F.lit(1)).cast("decimal(10,9)")
+    return [F.floor(value).cast("long"), F.floor(billionths).cast("long"), (rest * F.lit(BILLION)).cast("long")]
 
 
 def combine_parts(whole, nano, atto) -> Column:
     """The exact decimal(38,18) sum from summed ``decimal_parts``."""
     w, n, a = as_column(whole), as_column(nano), as_column(atto)
-    n2 = n + F.floor(a / F.lit(BILLION)).cast("long")
+    carry = lambda part: F.call_function("div", part - F.pmod(part, F.lit(BILLION)), F.lit(BILLION))
+    n2 = n + carry(a)
     a_rem = F.pmod(a, F.lit(BILLION))
-    w2 = w + F.floor(n2 / F.lit(BILLION)).cast("long")
+    w2 = w + carry(n2)
     n_rem = F.pmod(n2, F.lit(BILLION))
     fraction = F.concat(F.lit("0."), F.lpad(n_rem.cast("string"), 9, "0"), F.lpad(a_rem.cast("string"), 9, "0")).cast("decimal(19,18)")
     return (w2.cast("decimal(19,0)") + fraction).cast("decimal(38,18)")

@@ -10,6 +10,8 @@ from tradegraph.functions.columns import as_column
 
 MICROS_PER_MS = 1000
 MS_PER_DAY = 86_400_000
+# The end of the year 9999, the last that dates print in four digits.
+LATEST_MS = 253_402_300_799_999
 
 # Time pattern of sale export files; the minute may lack its leading zero.
 EXPORT_TIME_PATTERN = "yyyy-MM-dd HH:m:ss"
@@ -36,6 +38,18 @@ def from_epoch_ms(ms) -> Column:
     return F.timestamp_millis(as_column(ms))
 
 
+def is_view_time(ms) -> Column:
+    """Whether epoch milliseconds name a time that a timestamp can hold."""
+    return F.abs(as_column(ms)) <= F.lit(LATEST_MS)
+
+
+def utc_text(ts) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
+    second = F.pmod(F.unix_seconds(as_column(ts)), F.lit(86400))
+    clock = [F.lpad(F.floor(part).cast("string"), 2, "0") for part in (second / 3600, second % 3600 / 60, second % 60)]
+    return F.concat_ws(" ", utc_date(ts).cast("string"), F.concat_ws(":", *clock))
+
+
 def utc(value) -> datetime:
     """A timezone-aware UTC datetime from a datetime, date or ISO string."""
     if isinstance(value, str):

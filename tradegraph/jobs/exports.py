@@ -12,7 +12,7 @@ from tradegraph.jobs.sqlparts import VIEW_ROLES, VIEW_SALES, VIEW_STRENGTH, view
 from tradegraph.operators import market, metrics
 from tradegraph.plans.views import VIEW_KEY, Views
 from tradegraph.session import read_table, scratch_folder
-from tradegraph.sources.exports import LEDGER_COLUMNS, latest_run, read_quoted_sales, read_ragged_sales, write_ledger
+from tradegraph.sources.exports import read_ledger, read_quoted_sales, read_ragged_sales, write_ledger
 from tradegraph.sources.reports import read_report_csv, write_report_csv, write_view_results
 
 DAY = timedelta(days=1)
@@ -53,7 +53,7 @@ def load_quoted_export(spark: SparkSession, root: str, target: str | None = None
     target = target or scratch_folder(spark, "quoted-export")
     sales, quarantine = read_quoted_sales(_lines(spark, root))
     write_ledger(sales, quarantine, target)
-    return spark.read.parquet(f"{latest_run(spark, target)}/ledger").select(*LEDGER_COLUMNS)
+    return read_ledger(spark, target)
 
 
 def quarantined_export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +161,7 @@ def market_report_suite(spark: SparkSession, root: str, target: str | None = Non
     Returns one row per report with its folder and the number of rows read back.
     """
     target = target or scratch_folder(spark, "market-reports")
-    trades = read_table(spark, root, "trades").persist()
+    trades = read_table(spark, root, "trades").drop("tx_hash", "ingested_at").persist()
     summary = None
     try:
         for name, df in market_reports(trades).items():

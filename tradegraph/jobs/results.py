@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tradegraph.functions.columns import try_cast
 from tradegraph.functions.numeric import ratio_half_up
-from tradegraph.functions.text import format_utc
-from tradegraph.functions.time import from_epoch_ms, utc_date
+from tradegraph.functions.time import from_epoch_ms, is_view_time, utc_date, utc_text
 from tradegraph.jobs.sqlparts import half_up_double
 from tradegraph.operators import distributions as dist
 from tradegraph.plans.views import VIEW_KEY
@@ -227,11 +226,11 @@ def view_time_labels(spark: SparkSession, root: str) -> DataFrame:
     split = results.split_result_lines(_lines(spark, root))
     keyed = split.select(
         "kind", try_cast(F.get("fields", 0), "bigint").alias("view_ms"), try_cast(F.get("fields", 1), "bigint").alias("window_ms")
-    ).where(F.col("view_ms").isNotNull())
+    ).where(is_view_time("view_ms"))
     groups = keyed.groupBy("kind", "view_ms", "window_ms").agg(F.count(F.lit(1)).alias("lines"))
     ts = from_epoch_ms(F.col("view_ms"))
     return groups.select(
-        "kind", "view_ms", "window_ms", format_utc(ts, "yyyy-MM-dd HH:mm:ss", spark).alias("view_time"), utc_date(ts).alias("view_date"), "lines"
+        "kind", "view_ms", "window_ms", utc_text(ts).alias("view_time"), utc_date(ts).alias("view_date"), "lines"
     )
 
 

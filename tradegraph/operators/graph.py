@@ -101,6 +101,14 @@ def ownership_intervals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def next_sales(ledger: DataFrame) -> DataFrame:
+    """Each sale with ``next_ts``, the time of its asset's next sale by (ts, seq)."""
+    # ties in (ts, seq) are repeated deliveries; ordering them by their values keeps the
+    # latest sale deterministic when copies disagree
+    ties = [F.col(c).asc_nulls_first() for c in ("seller", "buyer", "price_usd") if c in ledger.columns]
+    return ledger.withColumn("next_ts", F.lead("ts").over(Window.partitionBy("asset").orderBy(*SALE_ORDER, *ties)))
+
+
 def sale_intervals(ledger: DataFrame) -> DataFrame:
     """Each sale with the time until which it is its asset's latest sale.
 
@@ -108,14 +116,10 @@ def sale_intervals(ledger: DataFrame) -> DataFrame:
     ``first_collection`` and ``first_category`` of the asset's earliest sale.  Repeated
     deliveries of one sale get an empty interval, except the last copy.
     """
-    # ties in (ts, seq) are repeated deliveries; ordering them by their values keeps the
-    # latest sale and the first collection deterministic when copies disagree
-    ties = [F.col(c).asc_nulls_first() for c in ("seller", "buyer", "price_usd") if c in ledger.columns]
-    by_latest = Window.partitionBy("asset").orderBy(*SALE_ORDER, *ties)
     by_first = Window.partitionBy("asset").orderBy(*SALE_ORDER, F.col("collection").asc_nulls_first(), F.col("category").asc_nulls_first())
     first = F.first(F.struct("collection", "category")).over(by_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        ledger.withColumn("next_ts", F.lead("ts").over(by_latest))
+        next_sales(ledger)
         .withColumn("_first", first)
         .withColumn("first_collection", F.col("_first.collection"))
         .withColumn("first_category", F.col("_first.category"))
@@ -245,6 +249,16 @@ def _windowed_holdings(ledger: DataFrame, views: Views) -> DataFrame:
     )
 
 
+def latest_sellers(ledger: DataFrame, views: Views) -> DataFrame:
+    """Per view, each asset sold in it with the seller of its latest sale there.
+
+    That sale lies inside the view, so earlier history is read only for whole-history views.
+    """
+    sales = _bounded(ledger, views, lower_too=not any(w == timedelta(0) for w in views.windows))
+    intervals = next_sales(sales.select("asset", "seq", "ts", "seller"))
+    return expand_intervals(intervals, views, valid_from="ts", valid_to="next_ts").select(*VIEW_KEY, "asset", "seller")
+
+
 def latest_sales(ledger: DataFrame, views: Views) -> DataFrame:
     """Per view, each asset sold in it with its latest sale there by (ts, seq).
 

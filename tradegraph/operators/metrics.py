@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tradegraph.functions.numeric import combine_parts, decimal_parts
 from tradegraph.functions.time import utc_date
-from tradegraph.operators.graph import held_pairs, latest_sales, sale_intervals
+from tradegraph.operators.graph import held_pairs, latest_sales, latest_sellers, sale_intervals
 from tradegraph.plans.views import VIEW_KEY, VIEWS_COL, Views, explode_views, with_view_set
 
 
@@ -175,7 +175,7 @@ def edge_weight(ledger: DataFrame, views: Views) -> DataFrame:
     seller even if the two never traded.
     """
     held = held_pairs(ledger, views).select(*VIEW_KEY, F.col("trader").alias("buyer"), "asset")
-    latest = latest_sales(ledger, views).select(*VIEW_KEY, "asset", "seller")
+    latest = latest_sellers(ledger, views)
     return held.join(latest, [*VIEW_KEY, "asset"]).groupBy(*VIEW_KEY, "buyer", "seller").agg(F.count(F.lit(1)).alias("weight"))
 
 

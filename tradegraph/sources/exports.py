@@ -26,19 +26,25 @@ from tradegraph.functions.time import parse_utc_time, utc_date
 
 HEADER_FIRST_FIELD = "smart_contract"
 MIN_FIELDS = 19
-# A field: runs of characters other than comma and quote, or quoted segments.  The
+# A field of a line that starts with an added comma: runs of characters other than comma and
+# quote, or quoted segments; a segment that is never closed ends with the line.  The
 # possessive quantifiers keep the regex engine from recursing once per character.
-QUOTED_FIELD = r'(?:^|,)((?:[^,"]++|"[^"]*+")*+)'
+QUOTED_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
 LEDGER_COLUMNS = [
     "seq", "ts", "date", "asset", "seller", "seller_username", "buyer", "buyer_username",
     "price_crypto", "currency", "price_usd", "collection", "category",
 ]
 
+LEDGER_SCHEMA = (
+    "seq bigint, ts timestamp, date date, asset string, seller string, seller_username string, buyer string, buyer_username string, "
+    "price_crypto decimal(38,18), currency string, price_usd decimal(38,18), collection string, category string"
+)
+
 
 def quoted_fields(line="line") -> Column:
     """The fields of a CSV line split on commas outside quotes, unquoted and trimmed."""
-    raw = F.regexp_extract_all(as_column(line), F.lit(QUOTED_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(QUOTED_FIELD), 1)
 
     def clean(x: Column) -> Column:
         t = strip_space(x)
@@ -149,6 +155,11 @@ def write_ledger(sales: DataFrame, quarantine: DataFrame, path: str) -> str:
     return run
 
 
+def read_ledger(spark, path: str) -> DataFrame:
+    """The ledger of the newest load run, also if that run found no valid sale."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{latest_run(spark, path)}/ledger").select(*LEDGER_COLUMNS)
+
+
 def latest_run(spark, path: str) -> str:
     """The newest complete load run under ``path``."""
     jvm = spark._jvm

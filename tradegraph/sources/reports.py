@@ -52,7 +52,9 @@ def write_view_results(df: DataFrame, path: str, columns: list[str], overwrite:
     Every line starts with the view time in epoch ms and the window in ms.
     """
     rows = view_result_rows(df, columns).withColumn("window", F.col("window_ms"))
-    rows.write.mode(_mode(overwrite)).options(**CSV_OPTIONS).option("header", "false").partitionBy("window").csv(path)
+    money = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind.startswith("decimal")}
+    rows = rows.withColumns(money)
+    rows.write.mode(_mode(overwrite)).options(**CSV_OPTIONS).option("header", "false").option("emptyValue", "").partitionBy("window").csv(path)
 
 
 def write_sorted(df: DataFrame, path: str, order: list, overwrite: bool = False) -> None:

@@ -8,11 +8,12 @@ and can be reported with their line id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tradegraph.functions.columns import try_cast
 
-from tradegraph.functions.time import from_epoch_ms
+from tradegraph.functions.text import strip_space
+from tradegraph.functions.time import from_epoch_ms, is_view_time
 
 # Field names of each result kind, after view_ms and window_ms.
 RESULT_FIELDS = {
@@ -34,7 +35,7 @@ def split_result_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
     out = lines.withColumn("kind", result_kind())
     if kind is not None:
         out = out.where(F.col("kind") == F.lit(kind))
-    return out.where(F.trim(F.col("line")) != "").withColumn("fields", F.split(F.col("line"), ",", -1))
+    return out.where(strip_space("line") != "").withColumn("fields", F.split(F.col("line"), ",", -1))
 
 
 def _typed(fields: F.Column, i: int, name: str) -> F.Column:
@@ -53,7 +54,7 @@ def parse_results(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     view_ms = try_cast(F.get("fields", 0), "bigint")
     window_ms = try_cast(F.get("fields", 1), "bigint")
     width_ok = F.size("fields") == F.lit(len(names) + 2)
-    keys_ok = view_ms.isNotNull() & window_ms.isNotNull()
+    keys_ok = F.coalesce(is_view_time(view_ms), F.lit(False)) & window_ms.isNotNull()
     rows = split.where(width_ok & keys_ok).select(
         "result_line_id",
         from_epoch_ms(view_ms).alias("view_ts"),
@@ -65,6 +66,17 @@ def parse_results(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     return rows, rejected
 
 
+def read_result_parts(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """As :func:`parse_results`, from a folder of parts such as ``write_view_results`` writes."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.monotonically_increasing_id().alias("result_line_id"),
+        F.concat(F.lit(f"results/{kind}/"), F.element_at(F.split(F.input_file_name(), "/"), -1)).alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+    return parse_results(lines, kind)
+
+
 def edge_weight_results(lines: DataFrame) -> DataFrame:
     return parse_results(lines, "edge_weight")[0]
 

@@ -13,6 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
+def require_own_checkpoint(spark: SparkSession, target: str, checkpoint: str) -> None:
+    """Refuse to continue a table under a new checkpoint.
+
+    Batch numbers start again at 0 with a new checkpoint, so its batches would be taken for
+    repeats of earlier ones and lost.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    exists = lambda path: hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop(path))
+    if exists(target) and not exists(checkpoint):
+        raise ValueError(f"{target} was written under another checkpoint than {checkpoint}")
+
+
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch of updated rows as a new attempt folder of that batch."""
     batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}")

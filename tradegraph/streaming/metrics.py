@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradegraph.functions.time import to_ms, utc_date
-from tradegraph.streaming.changelog import write_batch
+from tradegraph.streaming.changelog import require_own_checkpoint, write_batch
 
 TRADES_SCHEMA = (
     "seq BIGINT, ts TIMESTAMP, asset STRING, seller STRING, seller_username STRING, buyer STRING, buyer_username STRING, "
@@ -84,6 +84,7 @@ def holding_updates(trades: DataFrame) -> DataFrame:
 
 def start_changelog(updates: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Run an update-mode aggregate into an idempotent changelog until input is exhausted."""
+    require_own_checkpoint(updates.sparkSession, target, checkpoint)
     return (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tradegraph.streaming.changelog import require_own_checkpoint
+
 STATE_COLUMNS = ["asset", "first", "last", "sales"]
 
 
@@ -98,6 +100,7 @@ def asset_rows(state: DataFrame) -> DataFrame:
 
 def start_asset_upsert(trades: DataFrame, root: str, checkpoint: str):
     """Run the merge over a stream of trades until available input is exhausted."""
+    require_own_checkpoint(trades.sparkSession, root, checkpoint)
     return (
         trades.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: upsert_batch(batch, root, batch_id))
