@@ -71,10 +71,11 @@ def learn_profiles(docs: DataFrame, size: int = 400, documents_per_language: int
     The documents are those with the smallest hash of their text, so copies of one text and
     the order of rows do not matter.
     """
-    hashed = F.xxhash64("text")
-    order = Window.partitionBy("lang").orderBy("hashed", "text")
-    texts = docs.where("lang is not null and text is not null").select("lang", "text", hashed.alias("hashed"))
-    chosen = texts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents_per_language)
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hashed"))
+    order = Window.partitionBy("lang").orderBy("hashed")
+    # Texts stay where they are until their hashes have been chosen.
+    chosen = labelled.select("lang", "hashed").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents_per_language)
+    chosen = labelled.join(F.broadcast(chosen.select("lang", "hashed")), ["lang", "hashed"]).groupBy("lang", "hashed").agg(F.min("text").alias("text"))
     schema = StructType([StructField("lang", StringType()), StructField("code", LongType()), StructField("n", LongType())])
 
     def step(languages: pa.Array, texts: pa.Array) -> dict:
