@@ -4,9 +4,9 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
-from tradegraph.jobs import distributions, exports, market, network, results, series
+from tradegraph.jobs import distributions, exports, market, network, results, series, trading
 
-MODULES = [network, market, distributions, series, results, exports]
+MODULES = [network, market, distributions, series, results, exports, trading]
 
 
 def checked_jobs():
