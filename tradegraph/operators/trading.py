@@ -106,8 +106,8 @@ def forecast_prices(ledger: DataFrame, cutoff: datetime) -> DataFrame:
     """
     priced = ledger.where(F.col("price_usd") >= F.lit(LEAST_PRICE).cast("decimal(38,18)")).withColumn("log_price", F.ln(F.col("price_usd").cast("double")))
     known, targets = priced.where(F.col("ts") < ts_literal(cutoff)), priced.where(F.col("ts") >= ts_literal(cutoff))
-    overall = known.agg(F.coalesce(F.avg("log_price"), F.lit(0.0)).alias("estimate"))
-    found = targets.select("seq", "ts", "price_usd", "log_price", "asset", "collection", "category").crossJoin(F.broadcast(overall))
+    overall = known.agg(F.avg("log_price")).first()[0] or 0.0
+    found = targets.select("seq", "ts", "price_usd", "log_price", "asset", "collection", "category", F.lit(overall).alias("estimate"))
     for name, keys in {"category": ["category"], "collection": ["category", "collection"], "asset": ["asset"]}.items():
         level = _level(known, keys, name).withColumnsRenamed({key: f"{name}_{key}" for key in keys})
         same = [F.col(key).eqNullSafe(F.col(f"{name}_{key}")) for key in keys]
