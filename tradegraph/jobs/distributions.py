@@ -211,7 +211,7 @@ def price_tail_thresholds(spark: SparkSession, root: str, probabilities=THRESHOL
 
 
 def whole_strength(trades: DataFrame) -> DataFrame:
-    return metrics.trader_strength(trades, whole_history()).select("trader", "strength", "activity")
+    return metrics.trade_counts(trades, whole_history()).select("trader", "strength", "activity")
 
 
 STRENGTH_TAIL_SHARE_SQL = f"""
@@ -337,8 +337,7 @@ FROM view_strength
 
 def strength_activity_ccdf(spark: SparkSession, root: str) -> DataFrame:
     """Per view: strength and activity tail probabilities and view totals."""
-    strength = metrics.trader_strength(_trades(spark, root), year_views()).select(*VIEW_KEY, "trader", "strength", "activity")
-    return strength_ccdf_table(strength, VIEW_KEY)
+    return strength_ccdf_table(metrics.trade_counts(_trades(spark, root), year_views()), VIEW_KEY)
 
 
 DEGREE_CCDF_SQL = with_clause(YEAR_VIEWS_CTE, *DEGREE_PARTS) + f"""
@@ -383,7 +382,7 @@ FROM view_strength GROUP BY ALL
 
 def strength_stats_per_view(spark: SparkSession, root: str) -> DataFrame:
     """Per view: mean, exact median and maximum trader strength."""
-    strength = metrics.trader_strength(_trades(spark, root), year_views())
+    strength = metrics.trade_counts(_trades(spark, root), year_views())
     return dist.summary_stats(
         strength, "strength", VIEW_KEY, {"n": "traders", "mean": "mean_strength", "median": "median_strength", "max": "max_strength"}
     )
@@ -516,6 +515,8 @@ def strength_rank_slice(spark: SparkSession, root: str, offset: int = 0, limit:
     """Rows ``offset + 1`` to ``offset + limit`` of the whole-history strength ranking."""
     strength = whole_strength(_trades(spark, root))
     order = [F.col("strength").desc(), F.col("trader")]
-    head = strength.orderBy(*order).offset(offset).limit(limit)
-    ranked = head.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("long"))
+    if offset:  # a limit would gather all earlier rows in one task
+        ranked = dist.global_positions(strength, order, value="strength").where(F.col("position").between(offset + 1, offset + limit))
+    else:
+        ranked = strength.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
     return ranked.select("position", "trader", "strength", "activity")

@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructType
 
+from tradegraph.functions.time import from_epoch_ms
 from tradegraph.jobs import distributions as dist_jobs
-from tradegraph.jobs.network import PORTFOLIO_CTE, PORTFOLIO_STRINGS_BODY
-from tradegraph.jobs.sqlparts import VIEW_ROLES, VIEW_SALES, VIEW_STRENGTH, views_cte, with_clause
+from tradegraph.jobs.network import ASSET_SNAPSHOT_SQL_BODY, HOLDING_DEGREE_WINDOWED_SQL, PORTFOLIO_CTE, PORTFOLIO_STRINGS_BODY
+from tradegraph.jobs.sqlparts import (
+    VIEW_DEGREE,
+    VIEW_EDGE_WEIGHTS,
+    VIEW_HOLDINGS,
+    VIEW_LATEST,
+    VIEW_ROLES,
+    VIEW_SALES,
+    VIEW_STRENGTH,
+    tz,
+    views_cte,
+    with_clause,
+)
 from tradegraph.operators import market, metrics
 from tradegraph.plans.views import VIEW_KEY, Views
 from tradegraph.session import read_table, scratch_folder
-from tradegraph.sources.exports import read_ledger, read_quoted_sales, read_ragged_sales, write_ledger
-from tradegraph.sources.reports import read_report_csv, write_report_csv, write_view_results
+from tradegraph.sources.exports import read_export_lines, read_ledger, read_quoted_sales, read_ragged_sales, write_ledger
+from tradegraph.sources.reports import read_report_csv, read_view_results, text_from_line, text_to_line, write_report_csv, write_view_results
 
 DAY = timedelta(days=1)
 
@@ -123,16 +137,114 @@ def strength_range_run(
     target = target or scratch_folder(spark, "strength-range")
     rows = strength_rows(read_table(spark, root, "trades"), Views.range(start, end, step, windows))
     write_view_results(rows, target, STRENGTH_COLUMNS)
-    return (
-        spark.read.schema(STRENGTH_PARTS_SCHEMA)
-        .options(quote='"', escape='"', header="false", emptyValue="")
-        .option("recursiveFileLookup", "true")
-        .csv(target)
-        .withColumn("purchased_info", F.coalesce("purchased_info", F.lit("")))
-        .withColumn("sold_info", F.coalesce("sold_info", F.lit("")))
+    return read_strength_parts(spark, target)
+
+
+def read_strength_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Trader strength rows from their parts, which hold an empty portfolio as nothing."""
+    rows = read_view_results(spark, path, STRENGTH_PARTS_SCHEMA)
+    return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in ("purchased_info", "sold_info")})
+
+
+# Fields of each metric's parts after view time and window: the subject first, the value last.
+NETWORK_PARTS = {
+    "edge_weight": "buyer STRING, seller STRING, weight BIGINT",
+    "trader_degree": "trader STRING, in_degree BIGINT, out_degree BIGINT, total_degree BIGINT",
+    "holding_degree": "trader STRING, degree BIGINT",
+    "asset_snapshot": "asset STRING, collection STRING, category STRING, price_usd DECIMAL(38,18)",
+}
+MINUTE = timedelta(minutes=1)
+RANGE_VIEWS_CTE = views_cte(STRENGTH_RANGE_START, STRENGTH_RANGE_END, DAY, (timedelta(days=2),))
+# With a step and window of one minute, a sale lies in the view that ends its minute.
+MINUTE_SALES_CTE = (
+    "view_sales AS (SELECT to_timestamp(ceil(epoch(ts) / 60) * 60) AS view_ts, 60000::BIGINT AS window_ms, * FROM trades "
+    f"WHERE ts > {tz(STRENGTH_RANGE_START)} - INTERVAL 1 MINUTE AND ts <= {tz(STRENGTH_RANGE_END)})"
+)
+
+NETWORK_RANGE_RUN_SQL = f"""
+SELECT 'edge_weight' AS metric, epoch_ms(view_ts) AS view_ms, window_ms, buyer AS subject, seller, weight::DECIMAL(38,18) AS value,
+  NULL::BIGINT AS in_degree, NULL::BIGINT AS out_degree, NULL::VARCHAR AS collection, NULL::VARCHAR AS category
+FROM ({with_clause(RANGE_VIEWS_CTE, VIEW_SALES, VIEW_HOLDINGS, VIEW_LATEST, VIEW_EDGE_WEIGHTS)} SELECT * FROM view_weights)
+UNION ALL
+SELECT 'trader_degree', epoch_ms(view_ts), window_ms, trader, '', total_degree, in_degree, out_degree, NULL, NULL
+FROM ({with_clause(RANGE_VIEWS_CTE, VIEW_SALES, VIEW_DEGREE)} SELECT * FROM view_degree)
+UNION ALL
+SELECT 'holding_degree', epoch_ms(view_ts), window_ms, trader, '', degree, NULL, NULL, NULL, NULL FROM ({HOLDING_DEGREE_WINDOWED_SQL})
+UNION ALL
+SELECT 'asset_snapshot', epoch_ms(view_ts), window_ms, asset, '', price_usd, NULL, NULL, collection, category
+FROM ({with_clause(MINUTE_SALES_CTE, VIEW_LATEST)} {ASSET_SNAPSHOT_SQL_BODY})
+"""
+
+
+def network_range_run(
+    spark: SparkSession, root: str, target: str | None = None, start=STRENGTH_RANGE_START, end=STRENGTH_RANGE_END, step=DAY,
+    windows=(timedelta(days=2),), snapshot_step=MINUTE,
+) -> DataFrame:
+    """Edge weights, trader and holding degrees, and asset snapshots per view, through their parts.
+
+    Each metric's parts go to ``<target>/<metric>/window=<ms>``; all are read back into one
+    table with a ``subject`` and ``value`` per row.  Snapshots have a finer grid of their own.
+    """
+    target = target or scratch_folder(spark, "network-range")
+    trades = read_table(spark, root, "trades")
+    views = Views.range(start, end, step, windows)
+    rows = {
+        "edge_weight": metrics.edge_weight(trades, views),
+        "trader_degree": metrics.trader_degree(trades, views),
+        "holding_degree": metrics.holding_degree(trades, views),
+        "asset_snapshot": metrics.asset_snapshot(trades, Views.range(start, end, snapshot_step, (snapshot_step,))),
+    }
+    for metric, fields in NETWORK_PARTS.items():
+        write_network_parts(rows[metric], f"{target}/{metric}", fields)
+    return reduce(DataFrame.unionByName, [read_network_parts(spark, f"{target}/{metric}", metric) for metric in NETWORK_PARTS])
+
+
+def write_network_parts(rows: DataFrame, path: str, fields: str) -> None:
+    """Write a metric's rows as parts that keep every text as it is."""
+    schema = StructType.fromDDL(fields)
+    texts = {field.name: text_to_line(field.name) for field in schema if field.dataType == StringType()}
+    write_view_results(rows.withColumns(texts), path, schema.names)
+
+
+def read_network_parts(spark: SparkSession, path: str, metric: str) -> DataFrame:
+    """A metric's parts as rows of the common table of subjects and values."""
+    schema = StructType.fromDDL(NETWORK_PARTS[metric])
+    parts = read_view_results(spark, path, f"view_ms BIGINT, window_ms BIGINT, {NETWORK_PARTS[metric]}")
+    parts = parts.withColumns({field.name: text_from_line(field.name) for field in schema if field.dataType == StringType()})
+
+    def given(name: str, kind: str):
+        return (F.col(name) if name in schema.names else F.lit(None)).cast(kind).alias(name)
+
+    return parts.select(
+        F.lit(metric).alias("metric"), "view_ms", "window_ms", F.col(schema.names[0]).alias("subject"),
+        F.col("seller") if "seller" in schema.names else F.lit("").alias("seller"),
+        F.col(schema.names[-1]).cast("decimal(38,18)").alias("value"),
+        given("in_degree", "bigint"), given("out_degree", "bigint"), given("collection", "string"), given("category", "string"),
     )
 
 
+STUDY_START = "2018-01-01 00:00:00"
+STUDY_END = "2021-05-01 00:00:00"
+STUDY_WINDOWS = (timedelta(days=1), timedelta(days=7), timedelta(days=30))
+
+
+def export_study(spark: SparkSession, folder: str, target: str | None = None, start=STUDY_START, end=STUDY_END, windows=STUDY_WINDOWS) -> DataFrame:
+    """From a folder of sale export files to tail distributions of trader strength per view.
+
+    Under ``target`` it leaves the ledger with its quarantined lines, the headerless strength
+    parts and the distributions as a CSV with a header, which it returns.
+    """
+    target = target or scratch_folder(spark, "export-study")
+    write_ledger(*read_quoted_sales(read_export_lines(spark, folder)), f"{target}/ledger")
+    strength = strength_rows(read_ledger(spark, f"{target}/ledger"), Views.range(start, end, DAY, windows))
+    write_view_results(strength, f"{target}/trader_strength", STRENGTH_COLUMNS)
+    parts = read_strength_parts(spark, f"{target}/trader_strength")
+    parts = parts.select(from_epoch_ms("view_ms").alias("view_ts"), "window_ms", "trader", "strength", "activity")
+    tails = dist_jobs.strength_ccdf_table(parts, VIEW_KEY)
+    write_report_csv(tails, f"{target}/strength_ccdf")
+    return read_report_csv(spark, f"{target}/strength_ccdf", tails.schema)
+
+
 def market_reports(trades: DataFrame) -> dict[str, DataFrame]:
     """The fifteen market reports over one ledger."""
     totals = market.market_totals(trades)

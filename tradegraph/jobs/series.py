@@ -152,7 +152,8 @@ WHERE d.category = 'Art' AND d.date BETWEEN DATE '2021-01-01' AND DATE '2021-04-
 
 def daily_volume_band(spark: SparkSession, root: str, start="2021-01-01", end="2021-04-30", category="Art", low=0, high=None) -> DataFrame:
     """Daily category volumes inside a date range and a value band."""
-    return series.slice_series(market.daily_volume(_trades(spark, root)), start, end, category, low, high)
+    trades = series.within_dates(_trades(spark, root), start, end)
+    return series.slice_series(market.daily_volume(trades), start, end, category, low, high)
 
 
 PERIOD_SUMMARY_SQL = f"""
@@ -220,8 +221,7 @@ SELECT rank::INTEGER AS rank, date, total_volume, transactions FROM r WHERE rank
 
 def peak_volume_days(spark: SparkSession, root: str, k: int = 10, start=None, end=None) -> DataFrame:
     """The days with the highest total USD volume in a date range."""
-    trades = _trades(spark, root)
-    totals = series.total_daily_volume(market.daily_volume(trades)).join(market.transactions_per_day(trades), "date")
+    totals = series.daily_totals(series.within_dates(_trades(spark, root), start, end))
     return ranking.peak_days(totals, "total_volume", k, start, end).select("rank", "date", "total_volume", "transactions")
 
 

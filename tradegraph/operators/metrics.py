@@ -76,6 +76,16 @@ def trader_strength(ledger: DataFrame, views: Views) -> DataFrame:
     )
 
 
+def trade_counts(ledger: DataFrame, views: Views) -> DataFrame:
+    """Strength and activity as in :func:`trader_strength`, without reading any price."""
+    sales = with_view_set(ledger.select("ts", "buyer", "seller"), views).withColumn("date", utc_date("ts"))
+    ends = sales.select(VIEWS_COL, "date", F.explode(F.array("buyer", "seller")).alias("trader"))
+    per_day = ends.groupBy(VIEWS_COL, "trader", "date").agg(F.count(F.lit(1)).alias("trades"))
+    return explode_views(per_day, views).groupBy(*VIEW_KEY, "trader").agg(
+        F.sum("trades").cast("long").alias("strength"), F.count_distinct("date").cast("long").alias("activity")
+    )
+
+
 def activity_days(ledger: DataFrame, views: Views) -> DataFrame:
     """Per view and trader: distinct UTC trading days, and the first and last of them."""
     sales = with_view_set(ledger.select("ts", "buyer", "seller"), views).withColumn("date", utc_date("ts"))

@@ -8,11 +8,12 @@ range frames over the UNIX day number, so only dates present in the series count
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tradegraph.functions.numeric import cents, cents_units, decimal_ratio_half_up
-from tradegraph.functions.time import utc_date
+from tradegraph.functions.time import ts_literal, utc, utc_date
 
 # The six market categories, in display order, as recorded on sales.
 CATEGORIES = ("Art", "Collectible", "Games", "Metaverse", "Other", "Utility")
@@ -22,6 +23,21 @@ def _dated(ledger: DataFrame) -> DataFrame:
     return ledger.select(utc_date("ts").alias("date"), "category", cents("price_usd").alias("price"))
 
 
+def within_dates(ledger: DataFrame, start=None, end=None) -> DataFrame:
+    """Sales of the UTC dates ``start`` to ``end``, both included, by time bounds that reach the scan."""
+    if start is not None:
+        ledger = ledger.where(F.col("ts") >= ts_literal(utc(str(start)[:10])))
+    if end is not None:
+        ledger = ledger.where(F.col("ts") < ts_literal(utc(str(end)[:10]) + timedelta(days=1)))
+    return ledger
+
+
+def daily_totals(ledger: DataFrame) -> DataFrame:
+    """Per date: USD volume over all categories (unpriced sales as 0) and number of sales."""
+    volume = F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(38,2)")
+    return _dated(ledger).groupBy("date").agg(volume.alias("total_volume"), F.count(F.lit(1)).alias("transactions"))
+
+
 def _trailing(partition: Sequence[str], days: int) -> Window:
     return Window.partitionBy(*partition).orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tradegraph.functions.columns import as_column, try_cast
 from tradegraph.functions.numeric import cents
@@ -42,6 +42,20 @@ LEDGER_SCHEMA = (
 )
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all export files under a folder, each with an id and its file.
+
+    Files are split over tasks, so a line's number in its file is not known and stays null.
+    """
+    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.input_file_name().alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def quoted_fields(line="line") -> Column:
     """The fields of a CSV line split on commas outside quotes, unquoted and trimmed."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(QUOTED_FIELD), 1)

@@ -6,11 +6,15 @@ quotes, leading spaces or non-Latin letters, and nulls, come back unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from tradegraph.functions.columns import as_column
 from tradegraph.functions.time import epoch_ms
 
+NULL_TEXT = "\\N"
+LINE_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -57,6 +61,29 @@ def write_view_results(df: DataFrame, path: str, columns: list[str], overwrite:
     rows.write.mode(_mode(overwrite)).options(**CSV_OPTIONS).option("header", "false").option("emptyValue", "").partitionBy("window").csv(path)
 
 
+def read_view_results(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the parts that :func:`write_view_results` wrote, of every window, with their schema."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("recursiveFileLookup", "true").csv(path)
+
+
+def text_to_line(text) -> Column:
+    r"""Text that fits one line of a part: ``\N`` for null, ``\n``, ``\r`` and ``\s`` for line
+    feed, carriage return and the backslash itself."""
+    escaped = as_column(text)
+    for plain, written in LINE_ESCAPES:
+        escaped = F.replace(escaped, F.lit(plain), F.lit(written))
+    return F.coalesce(escaped, F.lit(NULL_TEXT))
+
+
+def text_from_line(text) -> Column:
+    """The text that :func:`text_to_line` encoded; parts hold empty text as nothing."""
+    plain_text = F.coalesce(as_column(text), F.lit(""))
+    restored = plain_text
+    for plain, written in reversed(LINE_ESCAPES):
+        restored = F.replace(restored, F.lit(written), F.lit(plain))
+    return F.when(plain_text != NULL_TEXT, restored)
+
+
 def write_sorted(df: DataFrame, path: str, order: list, overwrite: bool = False) -> None:
     """Write one data set globally sorted by ``order`` (range-partitioned, parallel write)."""
     df.orderBy(*order).write.mode(_mode(overwrite)).parquet(path)
