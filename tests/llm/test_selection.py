@@ -98,6 +98,16 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark, odd_docum
     assert mix_sources(no_documents, {"lang": F.col("lang")}, {}).count() == 0
 
 
+@pytest.mark.parametrize("key", [0, None])
+def test_mixture_keeps_the_last_pass_of_a_leaf_of_repeated_rows(spark, key):
+    rows = [(key, "the same ten words in every one of these rows")] * 900 + [(n, " ".join(invented(n, 10))) for n in range(1, 101)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("a"))
+    found = mix_sources(docs, {"source": F.col("source")}, {}, total=6000, max_epochs=1)
+    # The budget ends among the copies, which share their fate.
+    assert found.where("document.text like 'the same%'").count() == 900
+    assert mix_sources(docs.where("text like 'the same%'"), {"source": F.col("source")}, {}, total=5400, max_epochs=1).count() == 900
+
+
 def test_slot_map_moves_little_and_balances(spark):
     sizes = np.random.default_rng(1).lognormal(3, 1, 4096)
     first = SlotMap.even(8).rebalanced(sizes, 8)

@@ -78,15 +78,17 @@ def mix_sources(
     goals = read(f"{folder}/goals")  # Spark now knows its size and broadcasts it if small
 
     # The last pass orders a leaf's rows by a seeded hash.  Sums per range of hashes show in
-    # which range the budget ends; only that range is summed row by row.
+    # which range the budget ends; only that range is summed place by place.
     place = F.xxhash64("identity", "whole", F.lit(seed))
     bucket = F.shiftright("place", 64 - BUCKET_BITS)
     placed = sizes.join(goals, names).where("rest > 0").withColumn("place", place).withColumn("bucket", bucket)
     sums = placed.groupBy(*names, "bucket", "rest").agg(F.sum("tokens").alias("sum"))
     before = F.sum("sum").over(Window.partitionBy(*names).orderBy("bucket")) - F.col("sum")
     last = sums.withColumn("before", before).where("before < rest and before + sum >= rest").select(*names, "bucket", "before")
-    running = F.sum("tokens").over(Window.partitionBy(*names).orderBy("place")) - F.col("tokens")
-    ends = placed.join(last, [*names, "bucket"]).withColumn("running", F.col("before") + running).where("running < rest").groupBy(*names).agg(F.max("place").alias("end"))
+    # Repeated rows share a place, so only the rows of earlier places stand before them.
+    places = placed.join(last, [*names, "bucket"]).groupBy(*names, "before", "rest", "place").agg(F.sum("tokens").alias("sum"))
+    running = F.sum("sum").over(Window.partitionBy(*names).orderBy("place")) - F.col("sum")
+    ends = places.withColumn("running", F.col("before") + running).where("running < rest").groupBy(*names).agg(F.max("place").alias("end"))
     goals.join(ends, names, "left").write.parquet(f"{folder}/ends")
 
     rows = docs.select(F.struct("*").alias("document"), F.struct(*path).alias("path"), *path, identity)
