@@ -71,13 +71,22 @@ def test_license_join_equals_checking_every_block():
             if template.ordered:
                 expected += [(template.label, i, size) for i in range(len(words)) if words[i : i + size] == own]
                 continue
-            for start in range(0, len(words), size):
+            for start in range(max(len(words) - 2 * size, 0) + 1):
                 block = words[start : start + 2 * size]
                 if len(set(own) & set(block)) >= template.share * len(set(own)) - 1e-9:
                     expected.append((template.label, start, len(block)))
         assert sorted(match[:3] for match in index.matches(words)) == sorted(expected)
 
 
+def test_notice_with_extra_words_is_found_at_every_offset():
+    index = TemplateIndex(NAMES + NOTICES, {b"the": 1000, b"license": 50, b"of": 800})
+    notice = words_of("Licensed under the terms of the Apache License, Version 2.0")
+    for before in range(30):
+        for after in (0, 1, 30):
+            found = index.matches([b"filler"] * before + notice + [b"filler"] * after)
+            assert {match[0] for match in found} == {"apache", "apache-2"}
+
+
 def test_licenses_of_odd_documents(odd_documents, no_documents):
     found = license_matches(odd_documents)
     assert found.count() == odd_documents.count() and found.where(F.size("matches") > 0).count() == 0

@@ -3,13 +3,15 @@
 A template matches a block when the block holds at least a given share of its words.  The
 words of each template are put in order of their frequency in the whole corpus.  A block that
 reaches the share must hold one of the template's few rarest words (its prefix), so only
-blocks around those words are compared at all.
+blocks around those words are compared at all.  Blocks are twice as long as the template and
+begin at every word, so a notice with extra words is found wherever it stands.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -68,6 +70,26 @@ def word_frequencies(docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:
     return {row.word.encode(): row.n for row in counts.collect()}
 
 
+def blocks_around(words: list[bytes], prefix: frozenset[bytes], wanted: frozenset[bytes], size: int) -> Iterator[tuple[int, int]]:
+    """First word of every block that holds a word of ``prefix``, and how many ``wanted`` words it holds."""
+    last, done, held = max(len(words) - size, 0), -1, Counter()
+    for at, word in enumerate(words):
+        if word not in prefix:
+            continue
+        for start in range(max(at - size + 1, done + 1), min(at, last) + 1):
+            if start == 0 or start > done + 1:
+                held = Counter(filter(wanted.__contains__, words[start : start + size]))
+            else:  # one word on from the block before
+                if words[start + size - 1] in wanted:
+                    held[words[start + size - 1]] += 1
+                if words[done] in wanted:
+                    held[words[done]] -= 1
+                    if not held[words[done]]:
+                        del held[words[done]]
+            done = start
+            yield start, len(held)
+
+
 class TemplateIndex:
     """Templates with their words ordered from rare to frequent, found by their rarest words."""
 
@@ -76,8 +98,8 @@ class TemplateIndex:
         for template in templates:
             words = words_of(template.text)
             rare_first = sorted(set(words), key=lambda word: (frequencies.get(word, 0), word))
-            needed = math.ceil(template.share * len(rare_first) - 1e-9)
-            prefix = {word: place for place, word in enumerate(rare_first[: len(rare_first) - needed + 1])}
+            needed = len(rare_first) if template.ordered else math.ceil(template.share * len(rare_first) - 1e-9)
+            prefix = frozenset(rare_first[: len(rare_first) - needed + 1])
             for word in prefix:
                 self.by_word.setdefault(word, []).append(len(self.templates))
             self.templates.append((template, words, frozenset(rare_first), needed, prefix))
@@ -88,34 +110,23 @@ class TemplateIndex:
         found = []
         for number in sorted({number for word in rare for number in self.by_word[word]}):
             template, own, wanted, needed, prefix = self.templates[number]
-            step = len(own)
-            # Blocks of twice the template's length begin at each multiple of it, so any
-            # passage as long as the template lies whole in one of them.
-            earliest: dict[int, int] = {}
-            for at, word in enumerate(words):
-                if word in prefix:
-                    for block in {max(at // step - 1, 0), at // step}:
-                        earliest[block] = min(earliest.get(block, step), prefix[word])
-            for block, place in sorted(earliest.items()):
-                held = words[block * step : (block + 2) * step]
-                # Words rarer than the first shared one are missing; the rest must suffice.
-                if min(len(held), len(wanted) - place) < needed:
-                    continue
-                shared = len(wanted.intersection(held))
-                if shared < needed:
-                    continue
-                if not template.ordered:
-                    found.append((template.label, block * step, len(held), shared / len(wanted)))
-                    continue
-                for start in range(block * step, (block + 1) * step):
-                    if words[start : start + step] == own:
-                        found.append((template.label, start, step, 1.0))
+            if template.ordered:
+                (rarest,) = prefix
+                before = own.index(rarest)
+                starts = (at - before for at, word in enumerate(words) if word == rarest and at >= before)
+                found += [(template.label, start, len(own), 1.0) for start in starts if words[start : start + len(own)] == own]
+                continue
+            size = 2 * len(own)
+            for start, shared in blocks_around(words, prefix, wanted, size):
+                if shared >= needed:
+                    found.append((template.label, start, min(size, len(words)), shared / len(wanted)))
         return found
 
 
 def license_matches(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOTICES) -> DataFrame:
     """Every licence match in each whole text: label, place in words and share of the template.
 
+    A notice matches once for each block that holds enough of it, a name once where it stands.
     Null and empty texts have no words and no match.  Repeated rows and null keys stay.
     """
     frequencies = word_frequencies(docs, {word for template in templates for word in words_of(template.text)})
