@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import invented
-from tradegraph.llm.language import identify_languages, keep_identified, learn_profiles
+from tradegraph.llm.language import identify_languages, keep_identified, learn_min_scores, learn_profiles
 from tradegraph.llm.licenses import NAMES, NOTICES, TemplateIndex, license_matches, words_of
 from tradegraph.llm.mixing import mix_sources
 from tradegraph.llm.quality import keep_quality, quality_verdicts, statistics
@@ -50,11 +50,21 @@ def test_language_on_held_out_documents(spark, sf001, odd_documents, no_document
     odd = {(row.doc_id, row.score > 0): row.lang_pred for row in identify_languages(odd_documents, profiles).collect()}
     assert odd[4, False] == odd[5, False] == odd[6, False] == odd[9, False] == "und"
     assert (7, True) in odd
-    assert keep_identified(odd_documents, profiles, 0.0).columns == odd_documents.columns
+    assert keep_identified(odd_documents, profiles, {}).columns == odd_documents.columns
     assert identify_languages(no_documents, profiles).count() == 0
     assert {row.lang_pred for row in identify_languages(odd_documents, learn_profiles(no_documents)).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("other", ["es", "fr"])
+def test_texts_in_a_language_without_profile_are_dropped(spark, sf001, other):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("n_chars > 300")
+    learned = docs.where(F.col("lang") != other)
+    profiles = learn_profiles(learned)
+    kept = {row.lang: row["count"] for row in keep_identified(docs, profiles, learn_min_scores(learned, profiles)).groupBy("lang").count().collect()}
+    assert kept.pop(other, 0) <= 0.05 * docs.where(F.col("lang") == other).count()
+    assert sum(kept.values()) >= 0.995 * learned.count()
+
+
 def test_license_join_equals_checking_every_block():
     rng = random.Random(4)
     pool = [word for template in NAMES + NOTICES for word in words_of(template.text)] + [b"filler"] * 60

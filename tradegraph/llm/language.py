@@ -22,6 +22,8 @@ from tradegraph.llm.text import keep_rows, key_field, map_columns
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNDETERMINED = "und"
 BLANK, CODE_BITS = 32, 21  # a code point has at most 21 bits, so three fit in 63
+# Fewer scores than this say little about how low a language's clean texts score.
+ENOUGH_SCORES = 50
 
 
 def sequences(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +67,8 @@ class Profiles:
         return self.languages[best], 1.0 - float(away[best]) / (self.size * len(own))
 
 
-def learn_profiles(docs: DataFrame, size: int = 400, documents_per_language: int = 2_000) -> Profiles:
-    """Profiles from the rows with a ``lang``, using a bounded number of documents of each.
+def labelled_texts(docs: DataFrame, documents_per_language: int) -> DataFrame:
+    """``lang`` and ``text`` of a bounded number of the documents labelled with each language.
 
     The documents are those with the smallest hash of their text, so copies of one text and
     the order of rows do not matter.
@@ -75,7 +77,11 @@ def learn_profiles(docs: DataFrame, size: int = 400, documents_per_language: int
     order = Window.partitionBy("lang").orderBy("hashed")
     # Texts stay where they are until their hashes have been chosen.
     chosen = labelled.select("lang", "hashed").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents_per_language)
-    chosen = labelled.join(F.broadcast(chosen.select("lang", "hashed")), ["lang", "hashed"]).groupBy("lang", "hashed").agg(F.min("text").alias("text"))
+    return labelled.join(F.broadcast(chosen.select("lang", "hashed")), ["lang", "hashed"]).groupBy("lang", "hashed").agg(F.min("text").alias("text"))
+
+
+def learn_profiles(docs: DataFrame, size: int = 400, documents_per_language: int = 2_000) -> Profiles:
+    """Profiles from the rows with a ``lang``, using a bounded number of documents of each."""
     schema = StructType([StructField("lang", StringType()), StructField("code", LongType()), StructField("n", LongType())])
 
     def step(languages: pa.Array, texts: pa.Array) -> dict:
@@ -86,7 +92,7 @@ def learn_profiles(docs: DataFrame, size: int = 400, documents_per_language: int
         rows = [(language, code, n) for language, counts in found.items() for code, n in counts.items()]
         return {"lang": [r[0] for r in rows], "code": [r[1] for r in rows], "n": [r[2] for r in rows]}
 
-    counts = map_columns(chosen, ["lang", "text"], schema, lambda: step).groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    counts = map_columns(labelled_texts(docs, documents_per_language), ["lang", "text"], schema, lambda: step).groupBy("lang", "code").agg(F.sum("n").alias("n"))
     ranked = counts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))).where(F.col("place") <= size)
     profiles: dict[str, list[int]] = {}
     for language, code, _, _ in ranked.orderBy("lang", "place").collect():  # ``size`` rows per language
@@ -94,6 +100,28 @@ def learn_profiles(docs: DataFrame, size: int = 400, documents_per_language: int
     return Profiles(profiles, size)
 
 
+def learn_min_scores(docs: DataFrame, profiles: Profiles, documents_per_language: int = 2_000) -> dict[str, float]:
+    """The score that a text in each learned language reaches, from the labelled documents.
+
+    It lies as far below the lowest hundredth of a language's scores as that lies below their
+    median, so clean texts with unusual words pass, and a few wrong labels do not lower it.
+    Languages with few labelled documents take the lowest score of the others.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(profiles)
+    schema = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
+
+    def step(languages: pa.Array, texts: pa.Array) -> dict:
+        found = [(language, *known.value.identify(text)) for language, text in zip(languages.to_pylist(), texts.to_pylist())]
+        right = [(language, score) for language, nearest, score in found if language == nearest]
+        return {"lang": [one[0] for one in right], "score": [one[1] for one in right]}
+
+    scores = map_columns(labelled_texts(docs, documents_per_language), ["lang", "text"], schema, lambda: step)
+    spread = scores.groupBy("lang").agg(F.count("*").alias("n"), F.expr("percentile(score, array(0.01, 0.5))").alias("at")).where(F.col("n") >= ENOUGH_SCORES)
+    learned = {row.lang: 2 * row["at"][0] - row["at"][1] for row in spread.collect()}
+    lowest = min(learned.values(), default=0.0)
+    return {language: learned.get(language, lowest) for language in profiles.languages}
+
+
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """The predicted language of every whole text, and how near it is (0 to 1).
 
@@ -110,12 +138,15 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return map_columns(docs, ["doc_id", "text"], schema, lambda: step)
 
 
-def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float) -> DataFrame:
-    """The rows of ``docs`` whose text is in a learned language, with all their columns."""
+def keep_identified(docs: DataFrame, profiles: Profiles, min_scores: dict[str, float]) -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language, with all their columns.
+
+    A text must reach the minimum score of its nearest language, 0 if that has none.
+    """
     known = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def test(texts: pa.Array) -> list[bool]:
         found = map(known.value.identify, texts.to_pylist())
-        return [language != UNDETERMINED and score >= min_score for language, score in found]
+        return [language != UNDETERMINED and score >= min_scores.get(language, 0.0) for language, score in found]
 
     return keep_rows(docs, "text", lambda: test)
