@@ -50,10 +50,17 @@ def test_odd_documents(odd_documents, no_documents):
     assert found[7, 1] == (7, True) and found[None, 1] == (None, True)
     kept = keep_first_copies(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert kept.count() == odd_documents.count() - 2
+    assert kept.count() == odd_documents.count() - 3  # two near copies and a repeated row
     assert duplicate_groups(no_documents).count() == 0
 
 
+def test_copies_go_whatever_their_keys(spark):
+    one, two, three = (" ".join(invented(seed, 80)) for seed in (11, 12, 13))
+    rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three), (None, three + " end")]
+    kept = keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, row.text[:80]) for row in kept) == sorted([(1, one[:80]), (2, two[:80]), (0, three[:80])])
+
+
 def test_large_groups_are_split_into_blocks(spark, monkeypatch):
     from tradegraph.llm import near_duplicates
 

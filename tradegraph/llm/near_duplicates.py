@@ -225,8 +225,17 @@ def duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> DataFrame
 
 
 def keep_first_copies(docs: DataFrame, similarity_percent: int = 75) -> DataFrame:
-    """One document of each group of near duplicates, with all columns of ``docs``."""
-    dropped = duplicate_groups(docs, similarity_percent).where("not kept").select("doc_id").distinct()
-    dropped = stored(dropped, "dropped")
+    """One row of each group of near duplicates, with all columns of ``docs``.
+
+    Every row counts by its own text, so repeated rows and copies without a doc_id go, and
+    different texts under one doc_id are told apart.  The row with the least doc_id stays.
+    Rows without words all stay.
+    """
+    rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
+    groups = duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), similarity_percent)
+    groups = stored(groups.select(F.col("doc_id").alias("row"), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.join(rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    dropped = stored(groups.select("row").join(first.select("first.row"), "row", "left_anti"), "dropped")
     dropped = dropped if dropped.count() > BROADCAST_ROWS else F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(dropped, "row", "left_anti").select("document.*")
