@@ -46,6 +46,13 @@ def test_two_cliques_are_two_communities(spark):
     assert len({row.community for row in rows if row.trader[0] == "p"}) == 1 and {row.traders for row in rows} == {4}
 
 
+def test_communities_of_a_long_chain_are_finished(spark):
+    pairs = [(f"t{n:02d}", f"t{n + 1:02d}") for n in range(15)]
+    rows = influence.trader_communities(trades_frame(spark, made_up_sales(pairs))).collect()
+    # The least label moves one trader on at a time.
+    assert {(row.community, row.traders) for row in rows} == {("t00", 16)}
+
+
 def test_forecast_beats_category_means_and_ignores_later_prices(spark):
     errors = jobs.price_forecast_errors(spark, data_root("sf0.01")).first()
     assert errors.targets >= 400 and errors.forecast_error < errors.category_error

@@ -61,12 +61,13 @@ def trader_influence(ledger: DataFrame) -> DataFrame:
     return traders.join(scores, "trader").select("trader", "sellers", "buyers", (F.col("total") / F.lit(everything or 1.0)).alias("influence"))
 
 
-def trader_communities(ledger: DataFrame, rounds: int = 10) -> DataFrame:
+def trader_communities(ledger: DataFrame) -> DataFrame:
     """Communities by label propagation: ``trader``, ``community`` and its number of ``traders``.
 
     Every trader starts alone and takes the label with the most sales among its partners, its
     own label counting as much as its busiest partner; ties go to the least label.  It stops
-    after ``rounds``, or when no label changes.  A community is named by one of its labels.
+    when no label changes, or when labels that were there before return, as two labellings can
+    alternate for ever.  A community is named by one of its labels.
     """
     sides = [F.struct(F.col(one).alias("trader"), F.col(other).alias("partner")) for one, other in (("buyer", "seller"), ("seller", "buyer"))]
     ties = ledger.select(F.inline(F.array(*sides))).groupBy("trader", "partner").agg(F.count(F.lit(1)).alias("sales"))
@@ -74,12 +75,11 @@ def trader_communities(ledger: DataFrame, rounds: int = 10) -> DataFrame:
     own = ties.groupBy("trader").agg(F.max("sales").alias("sales")).select("trader", F.col("trader").alias("partner"), "sales")
     ties = stored(ties.where("trader <> partner").union(own), "ties")
     labels = own.select("trader", F.col("trader").alias("community"))
-    state = None
-    for _ in range(rounds):
+    state, seen = None, set()
+    while state not in seen:
+        seen.add(state)
         votes = ties.join(labels.withColumnRenamed("trader", "partner"), "partner").groupBy("trader", "community").agg(F.sum("sales").alias("sales"))
         best = F.min(F.struct((-F.col("sales")).alias("order"), "community"))
         labels = stored(votes.groupBy("trader").agg(best.alias("best")).select("trader", "best.community"), "labels")
-        last, state = state, labels.agg(F.sum(F.xxhash64("trader", "community").cast("decimal(38,0)"))).first()
-        if state == last:
-            break
+        state = labels.agg(F.sum(F.xxhash64("trader", "community").cast("decimal(38,0)"))).first()[0]
     return labels.join(labels.groupBy("community").agg(F.count(F.lit(1)).alias("traders")), "community").select("trader", "community", "traders")
