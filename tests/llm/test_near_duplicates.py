@@ -3,7 +3,7 @@
 import random
 
 from tests.llm.conftest import SCHEMA, invented
-from tradegraph.llm.near_duplicates import duplicate_groups, keep_first_copies
+from tradegraph.llm.near_duplicates import duplicate_groups, keep_first_copies, likely_shared
 
 
 def brute_force(rows):
@@ -54,6 +54,16 @@ def test_odd_documents(odd_documents, no_documents):
     assert duplicate_groups(no_documents).count() == 0
 
 
+def test_pairs_at_a_lower_threshold_are_found(spark):
+    assert likely_shared(0.75) == 32
+    rows = []
+    for pair in range(40):
+        words = invented(200 + pair, 154)  # 100 shingles each, 67 of them shared: just over 50 %
+        rows += [(2 * pair, " ".join(words[:104])), (2 * pair + 1, " ".join(words[33:137]))]
+    found = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 50).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: n // 2 * 2 for n in range(80)}
+
+
 def test_copies_go_whatever_their_keys(spark):
     one, two, three = (" ".join(invented(seed, 80)) for seed in (11, 12, 13))
     rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three), (None, three + " end")]

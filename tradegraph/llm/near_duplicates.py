@@ -14,6 +14,7 @@ group of copies does not grow with its number of pairs in memory or in rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ TREES = 6
 SHARED_AT_ROOT, SHARED_BELOW = 2.0, 4.0
 SMALL_NODE = 4096
 DEPTH = 3
-# Of 64 tokens, 32 in common: texts at a similarity of 0.75 have fewer about once in 100,000.
-LIKELY = 32
+# How often two texts at the threshold may have too few sketch tokens in common.
+MISSED = 1e-5
 SKETCH_BLOCK, SET_BLOCK = 2048, 1024
 BROADCAST_ROWS = 2_000_000
 
@@ -104,9 +105,26 @@ def linked(payloads: list[bytes], compare: Callable[[list[bytes]], Callable]) ->
     return found
 
 
-def by_sketch(payloads: list[bytes]) -> Callable:
-    tokens = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), -1)
-    return lambda one, others: (tokens[others] == tokens[one]).sum(axis=1) >= LIKELY
+def likely_shared(similarity: float) -> int:
+    """The sketch tokens that texts at ``similarity`` share but for a chance of MISSED: 32 of 64 at 0.75."""
+    least, fewer = 0, 0.0
+    while least < SKETCH_SIZE:
+        fewer += comb(SKETCH_SIZE, least) * similarity**least * (1 - similarity) ** (SKETCH_SIZE - least)
+        if fewer > MISSED:
+            break
+        least += 1
+    return least
+
+
+def by_sketch(similarity: float) -> Callable[[list[bytes]], Callable]:
+    """Compare sketches by the number of tokens they share."""
+    least = likely_shared(similarity)
+
+    def compare(payloads: list[bytes]) -> Callable:
+        tokens = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), -1)
+        return lambda one, others: (tokens[others] == tokens[one]).sum(axis=1) >= least
+
+    return compare
 
 
 def by_full_set(similarity_percent: int) -> Callable[[list[bytes]], Callable]:
@@ -173,7 +191,7 @@ def links_within(entries: DataFrame, compare: Callable[[list[bytes]], Callable],
 
 
 def likely_links(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of texts that share a tree node and half of their sketch tokens."""
+    """Pairs of texts that share a tree node and as many sketch tokens as texts at ``similarity`` do."""
     entries = texts.select(F.explode("nodes").alias("node"), "id")
     shared = entries.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
     # Most nodes hold one text, so sketches travel only for the others.
@@ -182,7 +200,7 @@ def likely_links(texts: DataFrame, similarity: float) -> DataFrame:
     for depth in range(DEPTH):
         large = entries.where(F.col("size") > SMALL_NODE)
         last = depth == DEPTH - 1 or large.isEmpty()
-        links = links_within(entries if last else entries.where(F.col("size") <= SMALL_NODE), by_sketch, SKETCH_BLOCK)
+        links = links_within(entries if last else entries.where(F.col("size") <= SMALL_NODE), by_sketch(similarity), SKETCH_BLOCK)
         found = links if found is None else found.union(links)
         if last:
             break
