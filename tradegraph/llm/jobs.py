@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradegraph.llm.hard_negatives import mine_hard_negatives
 from tradegraph.llm.language import identify_languages, learn_profiles
+from tradegraph.llm.lexical_search import rank_documents
 from tradegraph.llm.licenses import NAMES, license_matches
 from tradegraph.llm.mixing import mix_sources
 from tradegraph.llm.near_duplicates import duplicate_groups
@@ -22,6 +24,7 @@ HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 # English makes up half of the mixture; the other languages share the rest by weight.
 LANGUAGE_WEIGHTS = {"en": 3.0, "de": 1.0, "fr": 1.0, "es": 1.0}
 DOMAINS = 4
+FINITE = "embedding is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
@@ -66,8 +69,7 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 vectors with the highest inner product for every twentieth vector."""
-    finite = "embedding is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity'))"
-    vectors = read_table(spark, root, "embeddings").where(finite)
+    vectors = read_table(spark, root, "embeddings").where(FINITE)
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 64))
     found = exact_top_k(vectors.select("vec_id", scaled.alias("vector")), "vec_id % 20 = 0")
     return found.select("query_id", "rank", "vec_id", "score")
@@ -104,3 +106,16 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         labels(named).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda match: match["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, rare terms counting most."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector counts under the next label."""
+    vectors = read_table(spark, root, "embeddings").where(FINITE)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 256))
+    return mine_hard_negatives(vectors.select("vec_id", label.alias("label"), scaled.alias("vector")), "vec_id % 100 = 0")
