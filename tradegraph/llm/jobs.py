@@ -13,6 +13,7 @@ from tradegraph.llm.mixing import mix_sources
 from tradegraph.llm.near_duplicates import duplicate_groups
 from tradegraph.llm.packing import pack_documents
 from tradegraph.llm.quality import quality_verdicts
+from tradegraph.llm.repeated_passages import remove_repeats
 from tradegraph.llm.search import exact_top_k
 from tradegraph.llm.sharding import shard_documents
 from tradegraph.llm.text import tokenizer_path
@@ -119,3 +120,10 @@ def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 256))
     return mine_hard_negatives(vectors.select("vec_id", label.alias("label"), scaled.alias("vector")), "vec_id % 100 = 0")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of 13 words or more that an earlier one holds."""
+    cleaned = remove_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("repeats", F.lit(0), lambda total, span: total + span["end_word"] - span["first_word"])
+    return cleaned.select("doc_id", "n_words", removed.cast("long").alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
