@@ -157,7 +157,7 @@ def daily_volume_band(spark: SparkSession, root: str, start="2021-01-01", end="2
 
 
 PERIOD_SUMMARY_SQL = f"""
-WITH c AS (SELECT {UTC_DATE} AS date, count(*) AS sales, sum(round(price_usd, 2)) AS volume FROM trades GROUP BY ALL)
+WITH c AS (SELECT {UTC_DATE} AS date, count(*) AS sales, coalesce(sum(round(price_usd, 2)), 0) AS volume FROM trades GROUP BY ALL)
 SELECT p.period_id, p.period_name, count(c.date)::BIGINT AS active_days, sum(c.sales)::BIGINT AS sales_sum,
   sum(c.sales)::DOUBLE / count(c.sales) AS sales_mean, max(c.sales)::BIGINT AS sales_max,
   sum(c.volume)::DECIMAL(38,2) AS volume_sum, sum(c.volume)::DOUBLE / count(c.volume) AS volume_mean,

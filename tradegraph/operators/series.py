@@ -182,12 +182,12 @@ def slice_series(daily: DataFrame, start=None, end=None, category: str | None =
 def period_summary(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     """Sum, mean and maximum of daily sales and volume within named date ranges.
 
-    Each period is expanded to its dates and equi-joined with the daily series, so no
-    range join is needed; a period that ends before it starts has no days.  The expansion grows with the periods' length, not with sales.
+    A day whose sales are all unpriced has volume 0 and counts in the means.  Each period is
+    expanded to its dates and equi-joined with the daily series, so no range join is needed; a
+    period that ends before it starts has no days.  The expansion grows with the periods'
+    length, not with sales.
     """
-    daily = _dated(ledger).groupBy("date").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("price").cast("decimal(38,2)").alias("volume")
-    )
+    daily = daily_totals(ledger).select("date", F.col("transactions").alias("sales"), F.col("total_volume").alias("volume"))
     days = periods.select(
         "period_id", "period_name", F.explode_outer(F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))).alias("date")
     )
