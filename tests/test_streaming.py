@@ -32,7 +32,7 @@ BATCHES = [NINE_SALES[5:], NINE_SALES[:3], NINE_SALES[3:5] + NINE_SALES[:1]]
 def test_stream_holdings_matches_batch(spark):
     inbox = arrivals(spark, BATCHES)
     work = tempfile.mkdtemp(prefix="tradegraph-stream-")
-    metrics.start_changelog(metrics.holding_updates(stream_of(spark, inbox)), f"{work}/log", f"{work}/cp").awaitTermination()
+    metrics.start_changelog(metrics.holding_updates(stream_of(spark, inbox)), metrics.HOLDING_KEY, f"{work}/log", f"{work}/cp").awaitTermination()
     got = {(r["trader"], r["asset"]): r["held"] for r in changelog.current_rows(spark, f"{work}/log", ["trader", "asset"]).collect()}
     held = {k for k, v in got.items() if v}
     assert held == {("A", "n4"), ("B", "n1"), ("B", "n2"), ("B", "n3"), ("B", "n5"), ("E", "n3")}
@@ -44,7 +44,7 @@ def test_stream_strength_restart_does_not_double_count(spark):
     work = tempfile.mkdtemp(prefix="tradegraph-stream-")
     for i, rows in enumerate(BATCHES):
         trades_frame(spark, rows).coalesce(1).write.parquet(os.path.join(inbox, f"batch-{i:04d}"))
-        metrics.start_changelog(metrics.strength_updates(stream_of(spark, inbox)), f"{work}/log", f"{work}/cp").awaitTermination()
+        metrics.start_changelog(metrics.strength_updates(stream_of(spark, inbox)), metrics.STRENGTH_KEY, f"{work}/log", f"{work}/cp").awaitTermination()
     got = changelog.current_rows(spark, f"{work}/log", ["view_ts", "window_ms", "trader"])
     day = got.where(F.col("view_ts") == F.lit("2019-11-22 00:00:00").cast("timestamp"))
     strengths = {r["trader"]: r["strength"] for r in day.collect()}

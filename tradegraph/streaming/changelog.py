@@ -1,17 +1,22 @@
-"""An idempotent changelog sink for update-mode streams.
+"""An idempotent sink for update-mode streams.
 
-Every micro-batch writes its updated rows to a new folder ``<path>/batch=<id>/attempt=<uuid>``.
-A batch replayed after a failure carries the same rows as its first attempt, and the
-current table keeps only the latest row per key across batches, so replays neither double
-count nor need anything deleted.
+Every micro-batch brings the new rows of the keys it changed.  They go to a
+:class:`~tradegraph.streaming.keyed.KeyedTable` together with the batch's number, and the row
+of the latest batch counts.  A batch replayed after a failure changes nothing, and the current
+rows are read from a few files per bucket, however many batches there were.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tradegraph.streaming.keyed import KeyedTable
+
+
+def latest_table(spark: SparkSession, path: str, key: list[str]) -> KeyedTable:
+    """The stored rows at ``path``, of which the latest batch's counts for each key."""
+    return KeyedTable(spark, path, key, {"latest": F.max})
+
 
 def require_own_checkpoint(spark: SparkSession, target: str, checkpoint: str) -> None:
     """Refuse to continue a table under a new checkpoint.
@@ -25,14 +30,13 @@ def require_own_checkpoint(spark: SparkSession, target: str, checkpoint: str) ->
         raise ValueError(f"{target} was written under another checkpoint than {checkpoint}")
 
 
-def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch of updated rows as a new attempt folder of that batch."""
-    batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+def write_batch(batch: DataFrame, batch_id: int, path: str, key: list[str]) -> None:
+    """Add one micro-batch of updated rows."""
+    values = [name for name in batch.columns if name not in key]
+    latest = F.struct(F.lit(batch_id).cast("long").alias("batch"), *values).alias("latest")
+    latest_table(batch.sparkSession, path, key).add(batch.select(*key, latest), batch_id)
 
 
 def current_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The latest version of every key in a changelog."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in key and c not in ("batch", "attempt")]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+    """The latest version of every key."""
+    return latest_table(spark, path, key).rows().select(*key, "latest.*").drop("batch")

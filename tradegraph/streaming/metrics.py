@@ -19,6 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tradegraph.functions.time import to_ms, utc_date
 from tradegraph.streaming.changelog import require_own_checkpoint, write_batch
 
+STRENGTH_KEY = ["view_ts", "window_ms", "trader"]
+HOLDING_KEY = ["trader", "asset"]
+
 TRADES_SCHEMA = (
     "seq BIGINT, ts TIMESTAMP, asset STRING, seller STRING, seller_username STRING, buyer STRING, buyer_username STRING, "
     "price_crypto DECIMAL(38,18), currency STRING, price_usd DECIMAL(38,18), collection STRING, category STRING, "
@@ -82,13 +85,13 @@ def holding_updates(trades: DataFrame) -> DataFrame:
     return latest.select("trader", "asset", F.col("last.held").alias("held"), F.col("last.ts").alias("last_ts"))
 
 
-def start_changelog(updates: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Run an update-mode aggregate into an idempotent changelog until input is exhausted."""
+def start_changelog(updates: DataFrame, key: list[str], target: str, checkpoint: str) -> StreamingQuery:
+    """Keep the table at ``target`` current with an update-mode aggregate until input is exhausted."""
     require_own_checkpoint(updates.sparkSession, target, checkpoint)
     return (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, target))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, target, key))
         .trigger(availableNow=True)
         .start()
     )

@@ -1,23 +1,22 @@
 """One current-state row per asset, merged batch by batch as trades arrive.
 
-The stored table is versioned: merging batch ``n`` reads the newest complete version older
-than ``n``, combines it with the batch's per-asset aggregates, and writes version ``n`` to a
-new folder.  A batch whose version is already complete is skipped, so rerunning a batch
-leaves the table unchanged and nothing is ever deleted; the current table is the newest
-complete version.  All fields merge associatively:
-the earliest sale by (ts, seq) gives the immutable collection and category, the latest
-gives the mutable fields, and sale counts add.
+All fields merge in any order: the earliest sale by (ts, seq) gives the immutable collection
+and category, the latest gives the mutable fields, and sale counts add.  So the state is kept
+in a :class:`~tradegraph.streaming.keyed.KeyedTable`: a batch writes only the assets it brings,
+and rerunning it leaves the table unchanged.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tradegraph.streaming.changelog import require_own_checkpoint
+from tradegraph.streaming.keyed import KeyedTable
+
 
-STATE_COLUMNS = ["asset", "first", "last", "sales"]
+def asset_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored asset states under ``root``."""
+    return KeyedTable(spark, root, ["asset"], {"first": F.min, "last": F.max, "sales": F.sum})
 
 
 def batch_state(trades: DataFrame) -> DataFrame:
@@ -32,54 +31,14 @@ def batch_state(trades: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch's per-asset state into the stored state by key."""
-    if stored is None:
-        return batch.select(*STATE_COLUMNS)
-    s, b = stored.alias("s"), batch.alias("b")
-    return s.join(b, "asset", "full").select(
-        "asset",
-        F.least(F.col("s.first"), F.col("b.first")).alias("first"),
-        F.greatest(F.col("s.last"), F.col("b.last")).alias("last"),
-        (F.coalesce(F.col("s.sales"), F.lit(0)) + F.coalesce(F.col("b.sales"), F.lit(0))).alias("sales"),
-    )
-
-
-def _versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Complete versions under ``root``: batch id to folder."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return {}
-    found: dict[int, str] = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            batch = int(name[2:].split("-", 1)[0])
-            found[batch] = min(found.get(batch, name), name)
-    return {b: f"{root}/{n}" for b, n in found.items()}
-
-
 def upsert_batch(trades: DataFrame, root: str, batch_id: int) -> None:
-    """Merge one batch of trades into the versioned asset table under ``root``."""
-    spark = trades.sparkSession
-    versions = _versions(spark, root)
-    if batch_id in versions:
-        return
-    older = sorted(v for v in versions if v < batch_id)
-    stored = spark.read.parquet(versions[older[-1]]) if older else None
-    merged = merge_state(stored, batch_state(trades))
-    merged.write.mode("errorifexists").parquet(f"{root}/v={batch_id:012d}-{uuid.uuid4().hex}")
+    """Merge one batch of trades into the asset table under ``root``."""
+    asset_table(trades.sparkSession, root).add(batch_state(trades), batch_id)
 
 
 def current_assets(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of the asset table, flattened."""
-    versions = _versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no asset table under {root}")
-    state = spark.read.parquet(versions[max(versions)])
-    return asset_rows(state)
+    """The current state of every asset, flattened."""
+    return asset_rows(asset_table(spark, root).rows())
 
 
 def asset_rows(state: DataFrame) -> DataFrame:
