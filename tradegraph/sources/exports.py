@@ -81,12 +81,11 @@ def _from_end(fields: Column, k: int) -> Column:
     return F.get(fields, F.size(fields) - k)
 
 
-def read_quoted_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed sales from valid lines and the quarantined lines with a reason.
+def checked_sales(lines: DataFrame) -> DataFrame:
+    """Typed fields of each line that is neither blank nor a header, and why it is no sale (``reason``).
 
-    Header lines (field 0 ``smart_contract``) and blank lines are dropped.  A line is valid
-    with at least 19 fields, a parsable time, non-empty asset, seller and buyer, and a
-    decimal crypto price.  ``seq`` is the line id.
+    A line is a sale, and its reason null, with at least 19 fields, a parsable time, non-empty
+    asset, seller and buyer, and a decimal crypto price.  ``seq`` is the line id.
     """
     parsed = lines.where(strip_space(F.col("line")) != "").withColumn("_f", quoted_fields("line"))
     parsed = parsed.where(F.coalesce(_pick(F.col("_f"), 0), F.lit("")) != HEADER_FIRST_FIELD)
@@ -110,6 +109,7 @@ def read_quoted_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         price_crypto.alias("price_crypto"),
         _pick(f, 12).alias("currency"),
         F.when(wide, try_cast(_pick(f, 13), "decimal(38,18)")).alias("price_usd"),
+        _nullify_empty(_pick(f, 15)).alias("description"),
         F.when(wide, _nullify_empty(_from_end(f, 2))).alias("collection"),
         F.when(wide, _from_end(f, 1)).alias("category"),
         wide.alias("_wide"),
@@ -121,8 +121,13 @@ def read_quoted_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~present, F.lit("missing asset, seller or buyer"))
         .when(F.col("price_crypto").isNull(), F.lit("crypto price does not parse"))
     )
-    checked = typed.withColumn("reason", reason)
-    sales = checked.where(F.col("reason").isNull()).withColumn("date", utc_date("ts")).select(*LEDGER_COLUMNS)
+    return typed.withColumn("reason", reason).withColumn("date", utc_date("ts"))
+
+
+def read_quoted_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed sales from valid lines and the quarantined lines with a reason (see :func:`checked_sales`)."""
+    checked = checked_sales(lines)
+    sales = checked.where(F.col("reason").isNull()).select(*LEDGER_COLUMNS)
     quarantine = checked.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason")
     return sales, quarantine
 
