@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 from tradegraph.llm.shingles import mixed
 
 WINDOW = 13
-PAGE_BYTES, PAGES_IN_BUCKET = 2**23, 2
+PAGE_BYTES, PAGES_IN_BUCKET = 2**22, 2
 FACTORS = np.random.default_rng(20240607).integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 QUESTIONS = StructType([
