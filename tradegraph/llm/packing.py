@@ -26,6 +26,7 @@ CLASSES = 256
 SMALL_PART = 16
 STEP, SHARPNESS = 0.1, 8.0
 RANK_BITS = 44
+KEPT_PIECES = (1, 2, CLASSES)
 
 
 def best_configuration(prices: np.ndarray) -> np.ndarray:
@@ -73,14 +74,25 @@ class Bins:
 
 
 def plan_bins(histogram: np.ndarray) -> list[Bins]:
-    """Put ``histogram[n]`` pieces of each length n into as few sequences as the plan finds."""
-    capacity, left = len(histogram) - 1, histogram.copy()
+    """Put ``histogram[n]`` pieces of each length n into as few sequences as the plan finds.
+
+    The fractional plan can be rounded by keeping more or fewer pieces of each configuration,
+    from the largest on, before best fit adds the others; the shortest result counts.
+    """
+    capacity = len(histogram) - 1
     unit = max(1, -(-capacity // CLASSES))
     size_class = -(-np.arange(capacity + 1) // unit)
     large = np.arange(capacity + 1) > capacity // SMALL_PART
     large[capacity] = False  # a full piece is a sequence of its own
-    demand = np.bincount(size_class[large], left[large], capacity // unit + 1)[: capacity // unit + 1]
+    demand = np.bincount(size_class[large], histogram[large], capacity // unit + 1)[: capacity // unit + 1]
     lengths_of = {number: np.flatnonzero(large & (size_class == number))[::-1].tolist() for number in range(len(demand))}
+    plan = fractional_plan(demand)
+    return min((round_plan(histogram, plan, lengths_of, kept) for kept in KEPT_PIECES), key=lambda bins: sum(some.count for some in bins))
+
+
+def round_plan(histogram: np.ndarray, plan: dict[tuple[int, ...], float], lengths_of: dict[int, list[int]], kept: int) -> list[Bins]:
+    """Whole sequences from a fractional plan: at most ``kept`` pieces of each configuration, the rest by best fit."""
+    capacity, left = len(histogram) - 1, histogram.copy()
     open_bins: dict[int, list[Bins]] = {}
     rooms = 0  # bit n is set when a sequence has room for n
 
@@ -89,9 +101,9 @@ def plan_bins(histogram: np.ndarray) -> list[Bins]:
         open_bins.setdefault(bins.room, []).append(bins)
         rooms |= 1 << bins.room
 
-    for classes, amount in sorted(fractional_plan(demand).items(), key=lambda item: -item[1]):
+    for classes, amount in sorted(plan.items(), key=lambda item: -item[1]):
         parts = [Bins(int(amount), capacity)] if amount >= 1 else []
-        for number in classes[:-1]:  # the smallest piece is left to best fit, which wastes no rounding
+        for number in classes[:-1][:kept]:  # the smallest piece is left to best fit, which wastes no rounding
             split = []
             for bins in parts:
                 rest = bins.count
