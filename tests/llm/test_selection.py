@@ -117,6 +117,15 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark, odd_docum
     assert mix_sources(no_documents, {"lang": F.col("lang")}, {}).count() == 0
 
 
+def test_mixture_gives_out_the_budget_beside_sources_of_weight_zero(spark):
+    places = [("x", "a")] * 100 + [("x", "b")] * 500 + [("y", "a")] * 900 + [("z", "a")] * 300
+    docs = spark.createDataFrame([(n, "ten words " * 5, *place) for n, place in enumerate(places)], "doc_id long, text string, domain string, source string")
+    levels = {"domain": F.col("domain"), "source": F.col("source")}
+    found = mix_sources(docs, levels, {"source": {"b": 0.0}, "domain": {"z": 0.0}}, total=9000, max_epochs=1)
+    # x can give 1,000 words without source b, so y gives the other 8,000.
+    assert {tuple(row.path): row["count"] for row in found.groupBy("path").count().collect()} == {("x", "a"): 100, ("y", "a"): 800}
+
+
 @pytest.mark.parametrize("key", [0, None])
 def test_mixture_keeps_the_last_pass_of_a_leaf_of_repeated_rows(spark, key):
     rows = [(key, "the same ten words in every one of these rows")] * 900 + [(n, " ".join(invented(n, 10))) for n in range(1, 101)]
@@ -142,6 +151,19 @@ def test_slot_map_moves_little_and_balances(spark):
     assert load_map(spark, path) == grown and load_map(spark, path, first.version) == first
 
 
+def test_slot_map_shrinks(spark):
+    sizes = np.random.default_rng(1).lognormal(3, 1, 4096)
+    sizes[::5] = 0
+    shrunk = SlotMap.even(8).rebalanced(sizes, 3)
+    held = np.bincount(shrunk.shards, sizes)
+    assert len(held) == 3 and held.max() - held.min() < 0.001 * held.mean()
+    assert np.bincount(shrunk.shards).min() > 1000
+    docs = spark.createDataFrame([(n, "x" * (n % 50)) for n in range(900)], "doc_id long, text string")
+    path = scratch_folder(spark, "maps")
+    assert {row.shard for row in shard_documents(docs, 8, path).collect()} == set(range(8))
+    assert {row.shard for row in shard_documents(docs, 3, path).collect()} == set(range(3))
+
+
 def test_shards_number_their_rows(spark, odd_documents, no_documents):
     found = shard_documents(odd_documents, 3, scratch_folder(spark, "maps")).toPandas()
     assert len(found) == odd_documents.count()

@@ -8,6 +8,9 @@ leaf then takes whole passes over its documents and a prefix of one more seeded
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +36,12 @@ def budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, f
     nodes = leaves.withColumn("budget", F.lit(total).cast("double") if total is not None else F.sum("tokens").over(root).cast("double"))
     for depth, level in enumerate(levels):
         own, parent = Window.partitionBy(*levels[: depth + 1]), levels[:depth] or [F.lit(0)]
+        # Nodes of weight 0 take nothing, so what they hold is no room of the nodes above them.
+        used = reduce(and_, (weight_of(below, weights) > 0 for below in levels[depth + 1 :]), F.lit(True))
+        room = F.sum(F.when(used, F.col("tokens") * max_epochs).otherwise(0)).over(own).cast("double")
         # One row stands for each node: its first leaf.
         first = F.row_number().over(own.orderBy(*levels)) == 1
-        nodes = nodes.withColumns({"room": F.sum(F.col("tokens") * max_epochs).over(own).cast("double"), "weight": weight_of(level, weights), "first": first})
+        nodes = nodes.withColumns({"room": room, "weight": weight_of(level, weights), "first": first})
         nodes = nodes.withColumn("fills_at", F.when(F.col("weight") > 0, F.col("room") / F.col("weight")).otherwise(F.lit(float("inf"))))
         scarce = Window.partitionBy(*parent).orderBy("fills_at", *levels)
         counted = lambda value: F.when(F.col("first"), F.col(value)).otherwise(0.0)

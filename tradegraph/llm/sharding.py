@@ -38,9 +38,15 @@ class SlotMap:
         """The next version, edited until the shards' sizes are as near as moves can bring them.
 
         Each edit moves one slot from the fullest shard, or swaps it for a smaller one, so
-        that the two shards come as close together as possible.  New shards start empty.
+        that the two shards come as close together as possible.  New shards start empty; the
+        slots of shards that are no more go to the emptiest of the others first.
         """
         owner = np.array(self.shards)
+        homeless = np.flatnonzero(owner >= shards)
+        held = np.bincount(owner[owner < shards], sizes[owner < shards], shards)
+        for slot in homeless[np.argsort(-sizes[homeless], kind="stable")]:
+            owner[slot] = int(np.argmin(held))
+            held[owner[slot]] += sizes[slot] + 1  # so that empty slots are spread too
         for _ in range(4 * len(owner)):
             held = np.bincount(owner, sizes, shards)
             full = int(np.argmax(held))
