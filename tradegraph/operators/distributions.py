@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tradegraph.functions.numeric import ratio_half_up
-from tradegraph.session import checkpoint_root
+from tradegraph.session import checkpoint_root, stored
 
 TAIL = "tail_rows"
 GROUP_ROWS = "group_rows"
@@ -113,11 +113,16 @@ def _bucketed_tails(hist: DataFrame, value: str, groups: list[str], bucket) -> D
 def with_tail_probability(
     df: DataFrame, value: str, groups: Sequence[str] = (), digits: int | None = 2, name: str = "cumulative_probability", spread: bool = False
 ) -> DataFrame:
-    """Each row with its tail probability in its group, rounded half up to ``digits``."""
+    """Each row with its tail probability in its group, rounded half up to ``digits``.
+
+    A metric has few distinct values, and most rows may share one of them.  So the table of
+    probabilities is stored first: Spark then knows its size and, if it is small, sends it to
+    the rows instead of shuffling the rows by their value.
+    """
     counts = tail_counts(df, value, groups, spread).drop("rows")
     prob = F.col(TAIL) / F.col(GROUP_ROWS) if digits is None else ratio_half_up(F.col(TAIL), F.col(GROUP_ROWS), digits)
     counts = counts.select(*groups, value, prob.alias(name), F.col(GROUP_SUM).alias(f"{name}_group_sum"))
-    return df.join(counts, [*groups, value], "left")
+    return df.join(counts if spread else stored(counts, "tails"), [*groups, value], "left")
 
 
 def summary_stats(df: DataFrame, value: str, groups: Sequence[str], names: dict[str, str]) -> DataFrame:

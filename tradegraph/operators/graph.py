@@ -263,16 +263,21 @@ def latest_sales(ledger: DataFrame, views: Views) -> DataFrame:
     """Per view, each asset sold in it with its latest sale there by (ts, seq).
 
     Columns: view key, ``asset``, ``seq``, ``ts``, ``seller``, ``buyer``, ``price_usd``,
-    ``first_collection``, ``first_category``.  Each sale is the latest of its asset from its
-    time until the asset's next sale; that interval is computed once and expanded over the
-    views where it is live, like holdings.
+    ``first_collection``, ``first_category``.  The first collection and category come from the
+    whole history, but by an aggregate, which no busy asset can hold up.  So does the latest sale
+    of a point view.  For a range, each sale is its asset's latest from its time until the next
+    one; only sales that some view holds are put in order for that.
     """
-    sales = _bounded(ledger, views, lower_too=False).select(
-        "asset", "seq", "ts", "seller", "buyer", "price_usd", "collection", "category"
-    )
-    return expand_intervals(sale_intervals(sales), views, valid_from="ts", valid_to="next_ts").drop(
-        "next_ts", "collection", "category"
+    first = asset_vertices(_bounded(ledger, views, lower_too=False)).select(
+        "asset", F.col("collection").alias("first_collection"), F.col("category").alias("first_category")
     )
+    columns = ["ts", "seq", "seller", "buyer", "price_usd"]
+    sales = _bounded(ledger, views, lower_too=not any(w == timedelta(0) for w in views.windows)).select("asset", *columns)
+    if views.is_point:
+        latest = sales.groupBy("asset").agg(F.max(F.struct(*columns)).alias("latest")).select(*views.key_columns(), "asset", "latest.*")
+        return latest.join(first, "asset").select(*VIEW_KEY, "asset", "seq", "ts", "seller", "buyer", "price_usd", "first_collection", "first_category")
+    intervals = next_sales(sales.join(first, "asset"))
+    return expand_intervals(intervals, views, valid_from="ts", valid_to="next_ts").drop("next_ts")
 
 
 def sales_with_dates(ledger: DataFrame) -> DataFrame:
