@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_root
-from tests.fixtures import NINE_SALES, trades_frame
+from tests.fixtures import NINE_SALES, trades_frame, utc
 from tradegraph.jobs import trading as jobs
 from tradegraph.operators import influence, trading
 from tradegraph.jobs.network import range_views
@@ -53,11 +53,18 @@ def test_communities_of_a_long_chain_are_finished(spark):
     assert {(row.community, row.traders) for row in rows} == {("t00", 16)}
 
 
-def test_forecast_beats_category_means_and_ignores_later_prices(spark):
+def test_forecast_beats_category_means(spark):
     errors = jobs.price_forecast_errors(spark, data_root("sf0.01")).first()
     assert errors.targets >= 400 and errors.forecast_error < errors.category_error
 
 
+def test_forecast_ignores_later_prices(spark):
+    cutoff = utc("2019-12-01 00:00:00")
+    changed = [(*row[:5], "777777.00" if row[1] >= "2019-12-01" else row[5], *row[6:]) for row in NINE_SALES if row[0] < 9]
+    guesses = [{row.seq: row.predicted_usd for row in trading.forecast_prices(trades_frame(spark, sales), cutoff).collect()} for sales in (NINE_SALES[:8], changed)]
+    assert sorted(guesses[0]) == [6, 7, 8] and guesses[0] == pytest.approx(guesses[1])
+
+
 def test_empty_ledger(spark):
     empty = trades_frame(spark, NINE_SALES).limit(0)
     views = range_views()

@@ -13,8 +13,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: each id hands its larger neighbours, then its
     smaller ones, to the smallest id it knows.  Every pair ends as (id, smallest id).  Minima
-    are combined before the shuffle and joined back, so an id with very many neighbours is no
-    bottleneck.  Pairs with a null or twice the same id link nothing.
+    are combined before the shuffle and joined back; an id with very many neighbours still
+    gathers them in one task of that join, unless adaptive execution splits it.  Pairs with a null or twice the same id link nothing.
     """
     larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = stored(pairs.where("a <> b").select(larger, smaller).distinct(), "components")
