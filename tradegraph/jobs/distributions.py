@@ -27,6 +27,7 @@ from tradegraph.jobs.sqlparts import (
 )
 from tradegraph.operators import distributions as dist
 from tradegraph.operators import metrics
+from tradegraph.plans.runs import values_per_view
 from tradegraph.plans.views import VIEW_KEY, Views
 from tradegraph.session import materialize, read_table
 
@@ -354,10 +355,15 @@ def degree_ccdf(spark: SparkSession, root: str) -> DataFrame:
     return degree_ccdf_table(degree, VIEW_KEY)
 
 
+def _per_view(metric, spark: SparkSession, root: str, value: str, views: Views) -> DataFrame:
+    """How often each value of a metric occurs in each view."""
+    return values_per_view(metric(_trades(spark, root), views), value, views)
+
+
 def window_average_weight(spark: SparkSession, root: str) -> DataFrame:
     """Per view: mean edge weight and an approximate median weight."""
-    edges = metrics.edge_weight(_trades(spark, root), year_views())
-    return dist.approx_median_stats(edges, "weight", VIEW_KEY)
+    weights = _per_view(metrics.weight_runs, spark, root, "weight", year_views())
+    return dist.histogram_stats(weights, "weight", "rows", VIEW_KEY, {"n": "edges", "mean": "mean_weight", "middle": "median_weight"})
 
 
 WEIGHT_STATS_PER_VIEW_SQL = with_clause(YEAR_VIEWS_CTE, *EDGE_PARTS) + """
@@ -369,8 +375,8 @@ FROM view_weights GROUP BY ALL
 
 def weight_stats_per_view(spark: SparkSession, root: str) -> DataFrame:
     """Per view: mean, exact median and maximum edge weight."""
-    edges = metrics.edge_weight(_trades(spark, root), year_views())
-    return dist.summary_stats(edges, "weight", VIEW_KEY, {"n": "edges", "mean": "mean_weight", "median": "median_weight", "max": "max_weight"})
+    weights = _per_view(metrics.weight_runs, spark, root, "weight", year_views())
+    return dist.histogram_stats(weights, "weight", "rows", VIEW_KEY, {"n": "edges", "mean": "mean_weight", "median": "median_weight", "max": "max_weight"})
 
 
 STRENGTH_STATS_PER_VIEW_SQL = with_clause(YEAR_VIEWS_CTE, *STRENGTH_PARTS) + """
@@ -382,9 +388,9 @@ FROM view_strength GROUP BY ALL
 
 def strength_stats_per_view(spark: SparkSession, root: str) -> DataFrame:
     """Per view: mean, exact median and maximum trader strength."""
-    strength = metrics.trade_counts(_trades(spark, root), year_views())
-    return dist.summary_stats(
-        strength, "strength", VIEW_KEY, {"n": "traders", "mean": "mean_strength", "median": "median_strength", "max": "max_strength"}
+    strength = _per_view(metrics.strength_runs, spark, root, "strength", year_views())
+    return dist.histogram_stats(
+        strength, "strength", "rows", VIEW_KEY, {"n": "traders", "mean": "mean_strength", "median": "median_strength", "max": "max_strength"}
     )
 
 
@@ -397,9 +403,9 @@ FROM view_degree GROUP BY ALL
 
 def degree_stats_per_view(spark: SparkSession, root: str) -> DataFrame:
     """Per one-day view: mean, exact median and maximum total degree."""
-    degree = metrics.trader_degree(_trades(spark, root), year_views((DAY,)))
-    return dist.summary_stats(
-        degree, "total_degree", VIEW_KEY, {"n": "traders", "mean": "mean_degree", "median": "median_degree", "max": "max_degree"}
+    degree = _per_view(metrics.degree_runs, spark, root, "total_degree", year_views((DAY,)))
+    return dist.histogram_stats(
+        degree, "total_degree", "rows", VIEW_KEY, {"n": "traders", "mean": "mean_degree", "median": "median_degree", "max": "max_degree"}
     )
 
 
@@ -441,8 +447,8 @@ SELECT median, count(*)::BIGINT AS views, min(view_ts) AS first_view, max(view_t
 
 def median_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """How many one-day views share each exact median edge weight."""
-    edges = metrics.edge_weight(_trades(spark, root), year_views((DAY,)))
-    medians = dist.summary_stats(edges, "weight", VIEW_KEY, {"median": "median"})
+    weights = _per_view(metrics.weight_runs, spark, root, "weight", year_views((DAY,)))
+    medians = dist.histogram_stats(weights, "weight", "rows", VIEW_KEY, {"median": "median"})
     return medians.groupBy("median").agg(
         F.count(F.lit(1)).alias("views"), F.min("view_ts").alias("first_view"), F.max("view_ts").alias("last_view")
     )

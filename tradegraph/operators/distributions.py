@@ -136,6 +136,25 @@ def summary_stats(df: DataFrame, value: str, groups: Sequence[str], names: dict[
     return df.groupBy(*groups).agg(*[aggs[k].alias(v) for k, v in names.items()])
 
 
+def histogram_stats(histogram: DataFrame, value: str, rows: str, groups: Sequence[str], names: dict[str, str]) -> DataFrame:
+    """The figures of :func:`summary_stats` from a table of how many rows hold each value.
+
+    ``middle`` is the median as one of the values: the lower of the two middle ones.
+    """
+    group = Window.partitionBy(*groups)
+    counted = histogram.withColumns({"_upto": F.sum(rows).over(group.orderBy(value)), "_n": F.sum(rows).over(group)})
+    at = lambda place: F.min(F.when(F.col("_upto") >= place, F.col(value)))
+    lower, upper = at(F.ceil(F.col("_n") / 2)), at(F.floor(F.col("_n") / 2) + 1)
+    aggs = {
+        "n": F.sum(rows),
+        "mean": F.sum(F.col(value) * F.col(rows)).cast("double") / F.sum(rows),
+        "median": (lower + upper).cast("double") / 2,
+        "middle": lower,
+        "max": F.max(value),
+    }
+    return counted.groupBy(*groups).agg(*[aggs[k].alias(v) for k, v in names.items()])
+
+
 def approx_median_stats(df: DataFrame, value: str, groups: Sequence[str], accuracy: int = 100_000) -> DataFrame:
     """Count, exact mean and an approximate median (an observed value) per group."""
     return df.groupBy(*groups).agg(

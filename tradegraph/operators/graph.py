@@ -5,8 +5,8 @@ ownership events at the sale's time: the buyer acquires the asset (step 0), then
 releases it (step 1).  Only the named seller releases, so when an asset changes hands off
 the ledger the earlier buyer keeps holding it and an asset can have several holders.
 
-Ownership is computed once, as holding intervals per (trader, asset), and views are taken
-by expanding those intervals over the view grid (see :mod:`tradegraph.plans.views`).
+What changes hands stays the same over many views, so holdings and latest sales are computed
+as runs of views and expanded last (see :mod:`tradegraph.plans.runs`).
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tradegraph.functions.time import ts_literal, utc_date
 from tradegraph.operators.distributions import lag_in_order, numbered_in_group
+from tradegraph.plans.runs import RUN, expand_runs, latest_runs
 from tradegraph.plans.views import VIEW_KEY, VIEWS_COL, Views, assign_views, expand_intervals, explode_views, with_view_set
 
-SALE_ORDER = ["ts", "seq"]
 EVENT_ORDER = ["ts", "seq", "step"]
 
 
@@ -101,32 +101,6 @@ def ownership_intervals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def next_sales(ledger: DataFrame) -> DataFrame:
-    """Each sale with ``next_ts``, the time of its asset's next sale by (ts, seq)."""
-    # ties in (ts, seq) are repeated deliveries; ordering them by their values keeps the
-    # latest sale deterministic when copies disagree
-    ties = [F.col(c).asc_nulls_first() for c in ("seller", "buyer", "price_usd") if c in ledger.columns]
-    return ledger.withColumn("next_ts", F.lead("ts").over(Window.partitionBy("asset").orderBy(*SALE_ORDER, *ties)))
-
-
-def sale_intervals(ledger: DataFrame) -> DataFrame:
-    """Each sale with the time until which it is its asset's latest sale.
-
-    Adds ``next_ts`` (the asset's next sale by (ts, seq), null if none) and the
-    ``first_collection`` and ``first_category`` of the asset's earliest sale.  Repeated
-    deliveries of one sale get an empty interval, except the last copy.
-    """
-    by_first = Window.partitionBy("asset").orderBy(*SALE_ORDER, F.col("collection").asc_nulls_first(), F.col("category").asc_nulls_first())
-    first = F.first(F.struct("collection", "category")).over(by_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        next_sales(ledger)
-        .withColumn("_first", first)
-        .withColumn("first_collection", F.col("_first.collection"))
-        .withColumn("first_category", F.col("_first.category"))
-        .drop("_first")
-    )
-
-
 def asset_history(ledger: DataFrame) -> DataFrame:
     """Ordered sale history per asset with the previous buyer and broken chains.
 
@@ -199,15 +173,19 @@ def _interval_holdings(ledger: DataFrame, views: Views) -> DataFrame:
     )
 
 
-def held_pairs(ledger: DataFrame, views: Views) -> DataFrame:
-    """Live (trader, asset) ownership per view: ``view_ts, window_ms, trader, asset``.
+def held_runs(ledger: DataFrame, views: Views) -> DataFrame:
+    """Live (trader, asset) ownership as runs of views: ``window_ms, lo, hi, trader, asset``.
 
     A trader holds an asset in a view when the trader's last event on it inside the view is
-    an acquire: exactly one holding interval is then live at the view's end.  Intervals are
-    computed once from the events (one shuffle) and expanded only over the views where they
-    are live, so the work grows with holdings, not with the number of views.
+    an acquire.
     """
-    return _interval_holdings(ledger, views).drop("acquired_ts")
+    last = latest_runs(ownership_events(ledger).drop("held"), ["trader", "asset"], views, ["seq", "step"])
+    return last.where(F.col("step") == 0).select(*RUN, "trader", "asset")
+
+
+def held_pairs(ledger: DataFrame, views: Views) -> DataFrame:
+    """Live (trader, asset) ownership per view: ``view_ts, window_ms, trader, asset``."""
+    return expand_runs(held_runs(ledger, views), views)
 
 
 def holdings(ledger: DataFrame, views: Views) -> DataFrame:
@@ -249,35 +227,20 @@ def _windowed_holdings(ledger: DataFrame, views: Views) -> DataFrame:
     )
 
 
-def latest_sellers(ledger: DataFrame, views: Views) -> DataFrame:
-    """Per view, each asset sold in it with the seller of its latest sale there.
-
-    That sale lies inside the view, so earlier history is read only for whole-history views.
-    """
-    sales = _bounded(ledger, views, lower_too=not any(w == timedelta(0) for w in views.windows))
-    intervals = next_sales(sales.select("asset", "seq", "ts", "seller"))
-    return expand_intervals(intervals, views, valid_from="ts", valid_to="next_ts").select(*VIEW_KEY, "asset", "seller")
-
-
 def latest_sales(ledger: DataFrame, views: Views) -> DataFrame:
     """Per view, each asset sold in it with its latest sale there by (ts, seq).
 
     Columns: view key, ``asset``, ``seq``, ``ts``, ``seller``, ``buyer``, ``price_usd``,
     ``first_collection``, ``first_category``.  The first collection and category come from the
-    whole history, but by an aggregate, which no busy asset can hold up.  So does the latest sale
-    of a point view.  For a range, each sale is its asset's latest from its time until the next
-    one; only sales that some view holds are put in order for that.
+    whole history, the latest sale only from sales that some view holds.
     """
     first = asset_vertices(_bounded(ledger, views, lower_too=False)).select(
         "asset", F.col("collection").alias("first_collection"), F.col("category").alias("first_category")
     )
-    columns = ["ts", "seq", "seller", "buyer", "price_usd"]
-    sales = _bounded(ledger, views, lower_too=not any(w == timedelta(0) for w in views.windows)).select("asset", *columns)
-    if views.is_point:
-        latest = sales.groupBy("asset").agg(F.max(F.struct(*columns)).alias("latest")).select(*views.key_columns(), "asset", "latest.*")
-        return latest.join(first, "asset").select(*VIEW_KEY, "asset", "seq", "ts", "seller", "buyer", "price_usd", "first_collection", "first_category")
-    intervals = next_sales(sales.join(first, "asset"))
-    return expand_intervals(intervals, views, valid_from="ts", valid_to="next_ts").drop("next_ts")
+    columns = ["seq", "ts", "seller", "buyer", "price_usd"]
+    latest = latest_runs(ledger.select("asset", "ts", "seq", "seller", "buyer", "price_usd"), ["asset"], views, ["seq"])
+    named = latest.join(first, "asset").select(*RUN, "asset", *columns, "first_collection", "first_category")
+    return expand_runs(named, views)
 
 
 def sales_with_dates(ledger: DataFrame) -> DataFrame:

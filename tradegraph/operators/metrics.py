@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tradegraph.functions.numeric import combine_parts, decimal_parts
-from tradegraph.functions.time import utc_date
-from tradegraph.operators.graph import held_pairs, latest_sales, latest_sellers, sale_intervals
+from tradegraph.functions.time import ts_literal, utc_date
+from tradegraph.operators.graph import asset_vertices, held_pairs, held_runs, latest_sales
+from tradegraph.plans.runs import RUN, common_runs, count_runs, expand_runs, latest_runs, row_runs
 from tradegraph.plans.views import VIEW_KEY, VIEWS_COL, Views, explode_views, with_view_set
 
 
@@ -97,16 +98,32 @@ def activity_days(ledger: DataFrame, views: Views) -> DataFrame:
     )
 
 
+def pair_runs(ledger: DataFrame, views: Views) -> DataFrame:
+    """Buyer-to-seller pairs as runs of views.  A trade counts until the pair's next one takes over."""
+    return latest_runs(ledger.select("ts", "buyer", "seller"), ["buyer", "seller"], views).drop("ts")
+
+
 def view_trade_pairs(ledger: DataFrame, views: Views) -> DataFrame:
     """Distinct buyer-to-seller pairs per view."""
-    pairs = with_view_set(ledger.select("ts", "buyer", "seller"), views).select(VIEWS_COL, "buyer", "seller").distinct()
-    return explode_views(pairs, views).distinct()
+    return expand_runs(pair_runs(ledger, views), views)
 
 
 def view_traders(ledger: DataFrame, views: Views) -> DataFrame:
     """Distinct traders who bought or sold in each view."""
-    pairs = view_trade_pairs(ledger, views)
-    return pairs.select(*VIEW_KEY, F.explode(F.array_distinct(F.array("buyer", "seller"))).alias("trader")).distinct()
+    ends = ledger.select("ts", F.explode(F.array("buyer", "seller")).alias("trader"))
+    return expand_runs(latest_runs(ends, ["trader"], views).drop("ts"), views)
+
+
+def degree_runs(ledger: DataFrame, views: Views) -> DataFrame:
+    """Total degree per trader as runs of views; a partner in both directions counts twice."""
+    ends = pair_runs(ledger, views).select(*RUN, F.explode(F.array("buyer", "seller")).alias("trader"))
+    return count_runs(ends, ["trader"], views, "total_degree")
+
+
+def strength_runs(ledger: DataFrame, views: Views) -> DataFrame:
+    """Trades per trader as runs of views; a self-trade counts once in each role."""
+    ends = ledger.select("ts", F.explode(F.array("buyer", "seller")).alias("trader"))
+    return count_runs(row_runs(ends, views), ["trader"], views, "strength")
 
 
 def trader_degree(ledger: DataFrame, views: Views) -> DataFrame:
@@ -178,15 +195,20 @@ def mixed_degree(ledger: DataFrame, views: Views) -> DataFrame:
     )
 
 
+def weight_runs(ledger: DataFrame, views: Views) -> DataFrame:
+    """Edge weights as runs of views: held assets per (holder, seller of the asset's latest sale)."""
+    held = held_runs(ledger, views).withColumnRenamed("trader", "buyer")
+    latest = latest_runs(ledger.select("asset", "ts", "seq", "seller"), ["asset"], views, ["seq"]).select(*RUN, "asset", "seller")
+    return count_runs(common_runs(held, latest, ["asset"]), ["buyer", "seller"], views, "weight")
+
+
 def edge_weight(ledger: DataFrame, views: Views) -> DataFrame:
     """Per view: held assets counted per (holder, seller of the asset's latest sale in the view).
 
     The weight is not a trade count: an earlier holder is paired with the asset's latest
     seller even if the two never traded.
     """
-    held = held_pairs(ledger, views).select(*VIEW_KEY, F.col("trader").alias("buyer"), "asset")
-    latest = latest_sellers(ledger, views)
-    return held.join(latest, [*VIEW_KEY, "asset"]).groupBy(*VIEW_KEY, "buyer", "seller").agg(F.count(F.lit(1)).alias("weight"))
+    return expand_runs(weight_runs(ledger, views), views)
 
 
 def asset_snapshot(ledger: DataFrame, views: Views) -> DataFrame:
@@ -203,14 +225,13 @@ def asset_snapshot(ledger: DataFrame, views: Views) -> DataFrame:
 def trader_portfolio(ledger: DataFrame, views: Views) -> DataFrame:
     """Trades per view, trader, role, and the asset's first collection and category."""
     _, upper = views.bounds()
-    from tradegraph.functions.time import ts_literal
-
-    sales = sale_intervals(ledger.where(F.col("ts") <= ts_literal(upper)).select("asset", "seq", "ts", "buyer", "seller", "collection", "category"))
-    sales = with_view_set(sales, views)
+    first = asset_vertices(ledger.where(F.col("ts") <= ts_literal(upper))).select("asset", "collection", "category")
+    sales = with_view_set(ledger.select("asset", "ts", "buyer", "seller"), views)
+    sales = sales.join(first.withColumnRenamed("asset", "_asset"), F.col("asset").eqNullSafe(F.col("_asset")))
     roles = sales.select(
         VIEWS_COL,
-        F.col("first_collection").alias("collection"),
-        F.col("first_category").alias("category"),
+        "collection",
+        "category",
         F.inline(F.array(F.struct(F.col("buyer").alias("trader"), F.lit("bought").alias("role")), F.struct(F.col("seller").alias("trader"), F.lit("sold").alias("role")))),
     )
     grouped = roles.groupBy(VIEWS_COL, "trader", "role", "collection", "category").agg(F.count(F.lit(1)).alias("trades"))

@@ -96,6 +96,11 @@ class Views:
             cond = cond & (col > ts_literal(lower))
         return cond
 
+    def first_index(self, ts="ts") -> Column:
+        """The grid index of the first view that ends at or after ``ts``."""
+        step_us = self.step // timedelta(microseconds=1)
+        return F.greatest(F.lit(0).cast("long"), _ceil_div(F.unix_micros(as_column(ts)) - F.lit(micros(self.start)), step_us))
+
     def view_set(self, ts="ts") -> Column:
         """The views holding a row at ``ts``: ``array<struct<window_ms, lo, hi>>``.
 
@@ -111,7 +116,7 @@ class Views:
         entries = []
         for w in self.windows:
             w_us = w // timedelta(microseconds=1)
-            lo = F.greatest(F.lit(0).cast("long"), _ceil_div(t - F.lit(start_us), step_us))
+            lo = self.first_index(ts)
             if w_us == 0:
                 hi = F.lit(k_max).cast("long")
                 in_end = t <= F.lit(end_us)
