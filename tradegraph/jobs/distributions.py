@@ -27,9 +27,9 @@ from tradegraph.jobs.sqlparts import (
 )
 from tradegraph.operators import distributions as dist
 from tradegraph.operators import metrics
-from tradegraph.plans.runs import values_per_view
+from tradegraph.plans.runs import expand_runs, values_per_view
 from tradegraph.plans.views import VIEW_KEY, Views
-from tradegraph.session import materialize, read_table
+from tradegraph.session import materialize, read_table, stored
 
 DAY = timedelta(days=1)
 WINDOWS = (timedelta(days=1), timedelta(days=7), timedelta(days=30))
@@ -288,8 +288,9 @@ def whole_history_degree_ccdf(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- edge weights
 
 
-def weight_table(edges: DataFrame, groups: list[str], digits: int) -> DataFrame:
-    w = dist.with_tail_probability(materialize(edges), "weight", groups, digits, "cumulative_probability")
+def weight_table(edges: DataFrame, groups: list[str], digits: int, histogram: DataFrame | None = None) -> DataFrame:
+    edges = materialize(edges) if histogram is None else edges
+    w = dist.with_tail_probability(edges, "weight", groups, digits, "cumulative_probability", histogram=histogram)
     return w.withColumn("total_weight", F.col("cumulative_probability_group_sum").cast("long")).withColumn(
         "percentage_of_total_weight", ratio_half_up(F.col("weight") * F.lit(100), F.col("total_weight"), 2)
     )
@@ -320,8 +321,9 @@ FROM view_weights
 
 def weight_ccdf_per_view(spark: SparkSession, root: str) -> DataFrame:
     """Edge-weight tail distribution within each trailing-window view of early 2021."""
-    edges = metrics.edge_weight(_trades(spark, root), year_views())
-    return weight_table(edges, VIEW_KEY, 2).select(
+    views = year_views()
+    runs = stored(metrics.weight_runs(_trades(spark, root), views), "weights")
+    return weight_table(expand_runs(runs, views), VIEW_KEY, 2, values_per_view(runs, "weight", views)).select(
         *VIEW_KEY, "buyer", "seller", "weight", "cumulative_probability", "percentage_of_total_weight"
     )
 

@@ -37,6 +37,20 @@ def log_bucket(value: Column, per_doubling: int = 8) -> Column:
     return F.when(v >= 0, up).otherwise(F.lit(-1) - up)
 
 
+def histogram_tails(hist: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
+    """The columns of :func:`tail_counts` from a histogram with few distinct values per group."""
+    group_w = Window.partitionBy(*groups)
+    running = group_w.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hist.select(
+        *groups,
+        value,
+        "rows",
+        F.sum("rows").over(running).alias(TAIL),
+        F.sum("rows").over(group_w).alias(GROUP_ROWS),
+        F.sum(F.col("rows") * F.col(value)).over(group_w).alias(GROUP_SUM),
+    )
+
+
 def tail_counts(
     df: DataFrame, value: str, groups: Sequence[str] = (), spread: bool = False, bucket=None
 ) -> DataFrame:
@@ -55,19 +69,11 @@ def tail_counts(
     """
     groups = list(groups)
     hist = value_histogram(df, value, groups)
-    group_w = Window.partitionBy(*groups)
     if bucket is not None:
         return _bucketed_tails(hist, value, groups, bucket)
     if not spread:
-        running = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return hist.select(
-            *groups,
-            value,
-            "rows",
-            F.sum("rows").over(running).alias(TAIL),
-            F.sum("rows").over(group_w).alias(GROUP_ROWS),
-            F.sum(F.col("rows") * F.col(value)).over(group_w).alias(GROUP_SUM),
-        )
+        return histogram_tails(hist, value, groups)
+    group_w = Window.partitionBy(*groups)
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -111,15 +117,23 @@ def _bucketed_tails(hist: DataFrame, value: str, groups: list[str], bucket) -> D
 
 
 def with_tail_probability(
-    df: DataFrame, value: str, groups: Sequence[str] = (), digits: int | None = 2, name: str = "cumulative_probability", spread: bool = False
+    df: DataFrame,
+    value: str,
+    groups: Sequence[str] = (),
+    digits: int | None = 2,
+    name: str = "cumulative_probability",
+    spread: bool = False,
+    histogram: DataFrame | None = None,
 ) -> DataFrame:
     """Each row with its tail probability in its group, rounded half up to ``digits``.
 
     A metric has few distinct values, and most rows may share one of them.  So the table of
     probabilities is stored first: Spark then knows its size and, if it is small, sends it to
-    the rows instead of shuffling the rows by their value.
+    the rows instead of shuffling the rows by their value.  ``histogram`` (groups, value and
+    ``rows``) saves counting the rows where the caller has their counts already.
     """
-    counts = tail_counts(df, value, groups, spread).drop("rows")
+    tails = tail_counts(df, value, groups, spread) if histogram is None else histogram_tails(histogram, value, groups)
+    counts = tails.drop("rows")
     prob = F.col(TAIL) / F.col(GROUP_ROWS) if digits is None else ratio_half_up(F.col(TAIL), F.col(GROUP_ROWS), digits)
     counts = counts.select(*groups, value, prob.alias(name), F.col(GROUP_SUM).alias(f"{name}_group_sum"))
     return df.join(counts if spread else stored(counts, "tails"), [*groups, value], "left")
