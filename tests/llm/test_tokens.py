@@ -11,7 +11,7 @@ from tradegraph.llm import elias_fano
 from tradegraph.llm.encoding import WordEncoder
 from tradegraph.llm.packing import Placement, cut_documents, pack_documents, plan_bins
 from tradegraph.llm.text import tokenizer_path
-from tradegraph.llm.token_files import read_token_files, write_token_files
+from tradegraph.llm.token_files import read_document_ids, read_token_files, write_token_files
 from tradegraph.llm.tokens import MergeCounter, token_counts
 from tradegraph.session import scratch_folder
 
@@ -73,6 +73,20 @@ def test_token_files_round_trip(spark, odd_documents, no_documents):
     assert read_token_files(spark, empty).count() == 0
 
 
+def test_single_documents_are_read_from_token_files(spark, odd_documents, no_documents):
+    library, path = Tokenizer.from_file(BYTES), scratch_folder(spark, "files")
+    write_token_files(odd_documents, BYTES, path, block_ids=500)
+    rows = [row for row in odd_documents.collect() if row.doc_id is not None]
+    keys = sorted({row.doc_id for row in rows})
+    for wanted in (keys[:1], keys[-1:], keys[::2], [max(keys) + 1], []):
+        found = read_document_ids(spark, path, wanted).collect()
+        expected = [(row.doc_id, [*library.encode(row.text or "", add_special_tokens=False).ids, 0]) for row in rows if row.doc_id in wanted]
+        assert sorted((row.doc_id, row.ids) for row in found) == sorted(expected)
+    empty = scratch_folder(spark, "files")
+    write_token_files(no_documents, BYTES, empty)
+    assert read_document_ids(spark, empty, keys).count() == 0
+
+
 def test_packing_fills_sequences_without_gaps(odd_documents, no_documents):
     found = pack_documents(odd_documents, WORDS, capacity=64).toPandas().sort_values(["sequence_id", "offset"])
     for _, pieces in found.groupby("sequence_id"):

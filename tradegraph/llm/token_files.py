@@ -13,7 +13,7 @@ A reader maps ``ids`` as one array and asks ``ends`` for any document's place in
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -99,3 +99,30 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         return out
 
     return map_columns(placed, ["first", "width", "doc_ids", "ends", "ids"], schema, lambda: step)
+
+
+def read_document_ids(spark: SparkSession, path: str, doc_ids: Collection) -> DataFrame:
+    """The ids of some documents, each cut out of its block without decoding the others' places.
+
+    Returns ``doc_id`` and ``ids`` (with the end id), one row for each row written under a wanted
+    key; unknown keys give none.  Only blocks that hold a wanted document are handed on.
+    """
+    blocks = spark.read.parquet(path)
+    key = StructField("doc_id", blocks.schema["doc_ids"].dataType.elementType)
+    wanted = frozenset(doc_ids)
+    schema = StructType([key, StructField("ids", ArrayType(LongType()))])
+    keys = F.array(*(F.lit(one) for one in wanted)).cast(ArrayType(key.dataType))
+
+    def step(width: pa.Array, names: pa.Array, ends: pa.Array, ids: pa.Array) -> dict:
+        out = {"doc_id": [], "ids": []}
+        for size, held, coded, body in zip(width.to_pylist(), names.to_pylist(), ends, ids):
+            offsets = elias_fano.Offsets(coded.as_py())
+            values = np.frombuffer(body.as_buffer(), f"<u{size}")
+            for at, name in enumerate(held):
+                if name in wanted:
+                    first = offsets.select(at - 1) if at else 0
+                    out["doc_id"].append(name)
+                    out["ids"].append(values[first : offsets.select(at)].tolist())
+        return out
+
+    return map_columns(blocks.where(F.arrays_overlap("doc_ids", keys)), ["width", "doc_ids", "ends", "ids"], schema, lambda: step)
