@@ -4,9 +4,9 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
-from tradegraph.jobs import distributions, exports, market, network, results, series, summaries, trading
+from tradegraph.jobs import distributions, exports, market, network, results, series, summaries, trading, valuation
 
-MODULES = [network, market, distributions, series, results, exports, trading, summaries]
+MODULES = [network, market, distributions, series, results, exports, trading, summaries, valuation]
 
 
 def checked_jobs():
