@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.conftest import invented
 from tradegraph.llm.language import identify_languages, keep_identified, learn_min_scores, learn_profiles
-from tradegraph.llm.licenses import NAMES, NOTICES, TemplateIndex, license_matches, words_of
+from tradegraph.llm.licenses import NAMES, NOTICES, TemplateIndex, blocks_around, can_reach, license_matches, words_of
 from tradegraph.llm.mixing import mix_sources
 from tradegraph.llm.quality import keep_quality, quality_verdicts, statistics
 from tradegraph.llm.search import exact_top_k
@@ -97,6 +97,15 @@ def test_notice_with_extra_words_is_found_at_every_offset():
             assert {match[0] for match in found} == {"apache", "apache-2"}
 
 
+def test_filters_leave_out_only_hopeless_places():
+    order = [b"rare", b"less", b"common", b"the"]
+    assert can_reach({b"rare", b"common", b"the"}, order, 3) and can_reach({b"less", b"common", b"the", b"x"}, order, 3)
+    assert not can_reach({b"rare", b"the", b"x", b"y"}, order, 3) and not can_reach({b"rare", b"less"}, order, 3)
+    lonely, notice = [b"x"] * 20 + [b"rare"] + [b"x"] * 20, [b"rare", b"x", b"common", b"the"]
+    assert not list(blocks_around(lonely, order, 3, 8))
+    assert max(shared for _, shared in blocks_around(lonely + notice, order, 3, 8)) == 3
+
+
 def test_licenses_of_odd_documents(odd_documents, no_documents):
     found = license_matches(odd_documents)
     assert found.count() == odd_documents.count() and found.where(F.size("matches") > 0).count() == 0

@@ -3,8 +3,10 @@
 A template matches a block when the block holds at least a given share of its words.  The
 words of each template are put in order of their frequency in the whole corpus.  A block that
 reaches the share must hold one of the template's few rarest words (its prefix), so only
-blocks around those words are compared at all.  Blocks are twice as long as the template and
-begin at every word, so a notice with extra words is found wherever it stands.
+blocks around those words are compared at all.  Texts with too few words are left out by their
+length, and places where too many of the rarest words are missing by the position of the next
+one in the order.  Blocks are twice as long as the template and begin at every word, so a
+notice with extra words is found wherever it stands.
 """
 
 from __future__ import annotations
@@ -70,11 +72,29 @@ def word_frequencies(docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:
     return {row.word.encode(): row.n for row in counts.collect()}
 
 
-def blocks_around(words: list[bytes], prefix: frozenset[bytes], wanted: frozenset[bytes], size: int) -> Iterator[tuple[int, int]]:
-    """First word of every block that holds a word of ``prefix``, and how many ``wanted`` words it holds."""
+def can_reach(near: set[bytes], rare_first: list[bytes], needed: int) -> bool:
+    """Whether ``near`` may hold ``needed`` words of a template, judged from its rarest on.
+
+    Each word found at a position of the order can be followed by no more than the words behind
+    it, nor by more than ``near`` has left.
+    """
+    held = 0
+    for position, word in enumerate(rare_first):
+        if held + min(len(rare_first) - position, len(near) - held) < needed:
+            return False
+        held += word in near
+        if held >= needed:
+            return True
+    return held >= needed
+
+
+def blocks_around(words: list[bytes], rare_first: list[bytes], needed: int, size: int) -> Iterator[tuple[int, int]]:
+    """First word of every block that can hold ``needed`` words of a template, and how many it holds."""
+    prefix, wanted = frozenset(rare_first[: len(rare_first) - needed + 1]), frozenset(rare_first)
     last, done, held = max(len(words) - size, 0), -1, Counter()
     for at, word in enumerate(words):
-        if word not in prefix:
+        # All blocks with this word lie within a block's length on either side.
+        if word not in prefix or not can_reach(set(words[max(at - size + 1, 0) : at + size]), rare_first, needed):
             continue
         for start in range(max(at - size + 1, done + 1), min(at, last) + 1):
             if start == 0 or start > done + 1:
@@ -99,27 +119,28 @@ class TemplateIndex:
             words = words_of(template.text)
             rare_first = sorted(set(words), key=lambda word: (frequencies.get(word, 0), word))
             needed = len(rare_first) if template.ordered else math.ceil(template.share * len(rare_first) - 1e-9)
-            prefix = frozenset(rare_first[: len(rare_first) - needed + 1])
-            for word in prefix:
+            for word in rare_first[: len(rare_first) - needed + 1]:
                 self.by_word.setdefault(word, []).append(len(self.templates))
-            self.templates.append((template, words, frozenset(rare_first), needed, prefix))
+            self.templates.append((template, words, rare_first, needed))
 
     def matches(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """(label, first word, number of words, share held) of every matching block or name."""
         rare = self.by_word.keys() & set(words)
         found = []
         for number in sorted({number for word in rare for number in self.by_word[word]}):
-            template, own, wanted, needed, prefix = self.templates[number]
+            template, own, rare_first, needed = self.templates[number]
+            if len(words) < needed:
+                continue
             if template.ordered:
-                (rarest,) = prefix
+                rarest = rare_first[0]
                 before = own.index(rarest)
                 starts = (at - before for at, word in enumerate(words) if word == rarest and at >= before)
                 found += [(template.label, start, len(own), 1.0) for start in starts if words[start : start + len(own)] == own]
                 continue
             size = 2 * len(own)
-            for start, shared in blocks_around(words, prefix, wanted, size):
+            for start, shared in blocks_around(words, rare_first, needed, size):
                 if shared >= needed:
-                    found.append((template.label, start, min(size, len(words)), shared / len(wanted)))
+                    found.append((template.label, start, min(size, len(words)), shared / len(rare_first)))
         return found
 
 
