@@ -84,3 +84,20 @@ def test_large_groups_are_split_into_blocks(spark, monkeypatch):
         rows.append((copy, " ".join(words)))
     found = duplicate_groups(spark.createDataFrame(rows, SCHEMA.split(", lang")[0])).collect()
     assert {row.component_id for row in found} == {0}
+
+
+def test_long_texts_are_split_by_their_shingles(spark, monkeypatch):
+    from tradegraph.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "SHINGLES_IN_BLOCK", 1500)
+    base = invented(8, 500)
+    rows = [(copy, " ".join(base[:copy * 9] + [f"edit{copy}"] + base[copy * 9 + 1 :])) for copy in range(40)]
+    found = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.component_id for row in found} == {0}
+
+
+def test_a_key_with_several_texts_links_their_copies(spark):
+    one, two, three = (" ".join(invented(seed, 80)) for seed in (21, 22, 23))
+    rows = [(5, one), (2, one), (5, two), (9, two), (9, two), (7, three), (9, "")]
+    found = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(2, 2), (5, 2), (5, 2), (7, 7), (9, 2), (9, 2), (9, 2)]

@@ -36,6 +36,8 @@ DEPTH = 3
 # How often two texts at the threshold may have too few sketch tokens in common.
 MISSED = 1e-5
 SKETCH_BLOCK, SET_BLOCK = 2048, 1024
+# Full sets of long texts are large, so their blocks are also bounded by shingles (8 bytes each).
+SHINGLES_IN_BLOCK = 4_000_000
 BROADCAST_ROWS = 2_000_000
 
 
@@ -155,14 +157,13 @@ def by_full_set(similarity_percent: int) -> Callable[[list[bytes]], Callable]:
     return compare
 
 
-def links_within(entries: DataFrame, compare: Callable[[list[bytes]], Callable], block: int) -> DataFrame:
+def links_within(entries: DataFrame, compare: Callable[[list[bytes]], Callable]) -> DataFrame:
     """Pairs (``a``, ``b``) that connect the linked ids of each node.
 
-    ``entries`` has ``node``, ``id``, ``payload`` and the node's ``size``.  The ids of a node
-    larger than ``block`` are dealt to blocks, and every two blocks meet, so no task holds more
-    than two blocks.
+    ``entries`` has ``node``, ``id``, ``payload`` and the node's number of ``blocks``.  Its ids
+    are dealt to that many, and every two blocks meet, so no task holds more than two blocks.
     """
-    parts = F.ceil(F.col("size") / block)
+    parts = F.col("blocks")
     own = F.pmod(F.xxhash64("id"), parts)
     dealt = entries.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     dealt = dealt.select("node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "payload")
@@ -200,7 +201,8 @@ def likely_links(texts: DataFrame, similarity: float) -> DataFrame:
     for depth in range(DEPTH):
         large = entries.where(F.col("size") > SMALL_NODE)
         last = depth == DEPTH - 1 or large.isEmpty()
-        links = links_within(entries if last else entries.where(F.col("size") <= SMALL_NODE), by_sketch(similarity), SKETCH_BLOCK)
+        compared = entries if last else entries.where(F.col("size") <= SMALL_NODE)
+        links = links_within(compared.withColumn("blocks", F.ceil(F.col("size") / SKETCH_BLOCK)), by_sketch(similarity))
         found = links if found is None else found.union(links)
         if last:
             break
@@ -219,25 +221,35 @@ def duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> DataFrame
     """
     similarity = similarity_percent / 100
     described = stored(describe(docs, similarity), "sketches")
-    first = F.min(F.struct("doc_id", "sketch", "nodes")).alias("first")
-    texts = described.where("doc_id is not null and n_shingles > 0").groupBy("words_hash").agg(first)
-    texts = stored(texts.select("words_hash", F.col("first.doc_id").alias("id"), "first.sketch", "first.nodes"), "texts")
-    clusters = connected_components(likely_links(texts, similarity))
-    clusters = stored(clusters.withColumnRenamed("component", "node").join(clusters.groupBy(F.col("component").alias("node")).agg(F.count("*").alias("size")), "node"), "clusters")
+    rows = described.where("doc_id is not null and n_shingles > 0")
+    first = F.min(F.struct("doc_id", "sketch", "nodes", "n_shingles")).alias("first")
+    texts = rows.groupBy("words_hash").agg(first, F.count("*").alias("copies"))
+    texts = stored(texts.select("words_hash", "copies", F.col("first.doc_id").alias("id"), "first.sketch", "first.nodes", "first.n_shingles"), "texts")
+    clusters = connected_components(likely_links(texts, similarity)).withColumnRenamed("component", "node")
+    clusters = stored(clusters.join(texts.select("id", "n_shingles"), "id"), "clusters")
+    blocks = F.ceil(F.greatest(F.count("*") / SET_BLOCK, F.sum("n_shingles") / SHINGLES_IN_BLOCK))
+    clusters = stored(clusters.join(clusters.groupBy("node").agg(blocks.alias("blocks")), "node").select("node", "id", "blocks"), "clusters")
 
     # Only texts in a cluster are read again, for their full sets.
     members = clusters if clusters.count() > BROADCAST_ROWS else F.broadcast(clusters)
     again = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("id"))
-    schema = StructType([*(clusters.schema[name] for name in ("node", "id")), StructField("payload", BinaryType()), clusters.schema["size"]])
-
-    def full_sets(node: pa.Array, ids: pa.Array, size: pa.Array, texts: pa.Array) -> dict:
-        return {"node": node, "id": ids, "size": size, "payload": [shingles(word_hashes(text)).tobytes() for text in texts.to_pylist()]}
-
-    sets = map_columns(again, ["node", "id", "size", "text"], schema, lambda: full_sets)
-    links = links_within(sets, by_full_set(similarity_percent), SET_BLOCK)
-    copies = described.where("doc_id is not null and n_shingles > 0").select("words_hash", "doc_id").join(texts.select("words_hash", "id"), "words_hash")
-    groups = connected_components(links.union(copies.where("doc_id <> id").select("doc_id", "id")))
-    found = described.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    schema = StructType([*(clusters.schema[name] for name in ("node", "id")), StructField("payload", BinaryType()), clusters.schema["blocks"]])
+
+    def full_sets(node: pa.Array, ids: pa.Array, blocks: pa.Array, texts: pa.Array) -> dict:
+        return {"node": node, "id": ids, "blocks": blocks, "payload": [shingles(word_hashes(text)).tobytes() for text in texts.to_pylist()]}
+
+    sets = map_columns(again, ["node", "id", "blocks", "text"], schema, lambda: full_sets)
+    links = links_within(sets, by_full_set(similarity_percent))
+
+    # Copies follow their text, so only different texts are linked, however many copies there
+    # are.  A doc_id with several texts links these.
+    several = rows.groupBy("doc_id").agg(F.min("words_hash").alias("least"), F.max("words_hash").alias("most")).where("least <> most")
+    shared = rows.select("doc_id", "words_hash").join(several.select("doc_id"), "doc_id").join(texts.select("words_hash", "id"), "words_hash")
+    groups = connected_components(links.union(shared.select("doc_id", "id")))
+    placed = texts.select("words_hash", "copies", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = placed.where("copies > 1 or component <> id").select("words_hash", "component")
+    moved = rows.select("words_hash", "doc_id").join(placed, "words_hash").where("component <> doc_id").groupBy("doc_id").agg(F.min("component").alias("component"))
+    found = described.select("doc_id", "n_shingles").join(moved, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
