@@ -14,7 +14,7 @@ from tradegraph.jobs.sqlparts import (
     IN_VIEW, VIEW_DEGREE, VIEW_EDGE_WEIGHTS, VIEW_HOLDINGS, VIEW_LATEST, VIEW_ROLES, VIEW_SALES, VIEW_STRENGTH,
     half_up_double, point_cte, views_cte, with_clause,
 )
-from tradegraph.operators import distributions as dist, influence, metrics, trading
+from tradegraph.operators import distributions as dist, influence, metrics, rings, trading
 from tradegraph.plans.views import VIEW_KEY
 from tradegraph.session import read_table, stored
 
@@ -171,3 +171,20 @@ def peak_metric_views(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     )
     rank = F.row_number().over(Window.partitionBy("metric").orderBy(F.col("value").desc(), "view_ts"))
     return values.withColumn("rank", rank).where(F.col("rank") <= k).select("metric", "rank", *VIEW_KEY, "value")
+
+
+WASH_TRADING_RINGS_SQL = """
+WITH RECURSIVE s AS (SELECT asset, ts, seq, seller, buyer, coalesce(max(price_usd), 0) AS usd FROM trades GROUP BY ALL),
+e AS (SELECT DISTINCT asset, seller AS a, buyer AS b FROM s WHERE seller <> buyer),
+r AS (SELECT asset, a, b FROM e UNION SELECT r.asset, r.a, e.b FROM r JOIN e ON r.asset = e.asset AND r.b = e.a),
+m AS (SELECT x.asset, x.a AS trader, string_agg(x.b, ';' ORDER BY x.b) AS ring, count(*) AS traders
+  FROM r x JOIN r y ON x.asset = y.asset AND x.a = y.b AND x.b = y.a GROUP BY ALL)
+SELECT p.ring, p.traders::BIGINT AS traders, count(DISTINCT s.asset)::BIGINT AS assets, count(*)::BIGINT AS sales,
+  sum(usd)::DECIMAL(38,18) AS volume, min(ts) AS first_ts, max(ts) AS last_ts
+FROM s JOIN m p ON p.asset = s.asset AND p.trader = s.seller JOIN m q ON q.asset = s.asset AND q.trader = s.buyer AND q.ring = p.ring GROUP BY p.ring, p.traders
+"""
+
+
+def wash_trading_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of traders who pass assets round among themselves, with the sales made that way."""
+    return rings.wash_trading_rings(_trades(spark, root))
