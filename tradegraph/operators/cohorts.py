@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tradegraph.functions.time import utc_date
 from tradegraph.session import stored
@@ -18,8 +18,8 @@ def trader_retention(ledger: DataFrame) -> DataFrame:
     seen = months.groupBy("trader").agg(F.collect_set("month").alias("months"))
     active = seen.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count("*").alias("active"))
     active = stored(active, "cohorts")  # one row per pair of months
-    cohorts = active.where("cohort = month").select("cohort", F.col("active").alias("traders"))
+    last = F.max("month").over(Window.partitionBy(F.lit(0)))
     every = F.explode(F.expr("sequence(cohort, last, interval 1 month)")).alias("month")
-    grid = cohorts.join(active.agg(F.max("month").alias("last")), F.lit(True)).select("cohort", every, "traders")
+    grid = active.withColumn("last", last).where("cohort = month").select("cohort", every, F.col("active").alias("traders"))
     filled = grid.join(active, ["cohort", "month"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
     return filled.select("cohort", "month", "traders", "active", (F.col("active") / F.col("traders")).alias("retention"))
