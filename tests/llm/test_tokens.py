@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,6 +25,22 @@ def texts() -> list[str]:
     return ODD + ["".join(rng.choice("ab é'sSDt.,<|>\n\t  \xa0\x1c1²_ß😀́Σİ") for _ in range(rng.randint(1, 30))) for _ in range(3000)]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_ids_of_many_texts_equal_the_library(path):
+    library, encoder = Tokenizer.from_file(path), WordEncoder(open(path).read())
+    given = pa.array([None, *texts(), "", None]).slice(1)
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.ids_of_all(given)]
+    assert found == [library.encode(text or "", add_special_tokens=False).ids for text in given.to_pylist()]
+
+
+def test_rare_words_are_not_remembered():
+    encoder = WordEncoder(open(WORDS).read())
+    rng = random.Random(5)
+    rare = ["".join(rng.choices("abcdeé", k=9)) + rng.choice(["", "!", "$$$"]) for _ in range(5000)]  # made up for the test
+    assert b"".join(encoder.ids_of_all(pa.array([" ".join(rare)]))) == encoder.encode(" ".join(rare))
+    assert len(encoder) == 0
+
+
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_ids_equal_the_library(path):
     library, encoder = Tokenizer.from_file(path), WordEncoder(open(path).read())

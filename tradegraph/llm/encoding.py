@@ -9,8 +9,12 @@ from __future__ import annotations
 import json
 import re
 import struct
+from collections.abc import Iterator
 
-from tokenizers import Tokenizer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tradegraph.llm.text import pieces
 from tradegraph.llm.tokens import byte_symbols
@@ -21,6 +25,15 @@ REMEMBERED = 800_000
 LONGEST_REMEMBERED = 64
 # A letter whose lower case is two characters is left out; the marks start no contraction or special token.
 WORD_THEN_MARKS = re.compile(r"([ \n]?[^\W_\u0130]+)([!-&(-/:;=-@\[-^`{-~]+)")
+# The same kind of word for whole columns; it also matches letters alone.
+LETTERS = r"[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}]"
+MARKS = r"[!-&(-/:-@\[-`{-~]"
+PLAIN_WORD = f"^{LETTERS}+{MARKS}*$"
+MARKED_WORD = f"^({LETTERS}+)({MARKS}+)$"
+PLAIN_PART = f"^({LETTERS}+|{MARKS}+)$"
+WORD_END = "</w>"
+# Texts are encoded together up to this size, and so many of their different words at once.
+TOGETHER_BYTES, TOGETHER_WORDS = 1 << 24, 1 << 14
 
 
 class WordEncoder(dict):
@@ -38,6 +51,12 @@ class WordEncoder(dict):
         # Tokens of a splitter that matches no white space end at every blank.
         steps = before.get("pretokenizers", [])
         self.drops_space = bool(steps) and steps[0]["type"] == "Split" and steps[0]["invert"] and steps[0]["behavior"] == "Removed" and not self.encode(" \t\n\r\v\f")
+        if self.drops_space:
+            self.plain = Tokenizer(self.model)
+            self.plain.normalizer = normalizers.Lowercase()
+            self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.ends_word = np.zeros(self.size, bool)
+            self.ends_word[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     def encode(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -73,6 +92,51 @@ class WordEncoder(dict):
             return b"".join(map(self.__getitem__, text.encode().split()))
         return self.encode(text)
 
+    def ids_of_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text.
+
+        Where tokens end at every blank, the different words of many texts are encoded in one
+        go and none is remembered, so a corpus full of rare words needs no more memory.
+        """
+        if not self.drops_space:
+            yield from map(self.ids, texts.to_pylist())
+            return
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = [0, *(np.flatnonzero(np.diff(size // TOGETHER_BYTES)) + 1).tolist(), len(texts)]
+        for first, last in zip(cuts, cuts[1:]):
+            words = pc.ascii_split_whitespace(pc.fill_null(texts.slice(first, last - first), ""))
+            coded = words.flatten().dictionary_encode()
+            ids = self.word_ids(coded.dictionary).take(coded.indices)
+            starts = words.offsets.to_numpy() - words.offsets[0].as_py()
+            places = ids.offsets.to_numpy()[starts].tolist()
+            values = ids.values.to_numpy()
+            for start, end in zip(places, places[1:]):
+                yield values[start:end].tobytes()
+
+    def word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word; letters and the marks after them are looked up apart."""
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        parts = pc.split_pattern(pc.replace_substring_regex(pc.if_else(plain, pc.ascii_lower(words), words), MARKED_WORD, r"\1 \2"), " ")
+        coded = parts.flatten().dictionary_encode()
+        ids = self.part_ids(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+    def part_ids(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of each part; those of Latin letters or marks alone are encoded together."""
+        plain = pc.match_substring_regex(parts, PLAIN_PART).to_numpy(zero_copy_only=False)
+        together, others = parts.filter(pa.array(plain)), parts.filter(pa.array(~plain)).to_pylist()
+        numbers, counts = [np.zeros(0, "<u4")], np.zeros(len(parts), np.int64)
+        lengths = [np.zeros(0, np.int64)]
+        for at in range(0, len(together), TOGETHER_WORDS):
+            text = " ".join(together.slice(at, TOGETHER_WORDS).to_pylist())
+            numbers.append(np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4"))
+            lengths.append(np.diff(np.flatnonzero(self.ends_word[numbers[-1]]) + 1, prepend=0))
+        others = [self[word] if word else b"" for word in others]
+        counts[plain], counts[~plain] = np.concatenate(lengths), [len(ids) // 4 for ids in others]
+        values, from_plain = np.empty(counts.sum(), "<u4"), np.repeat(plain, counts)
+        values[from_plain], values[~from_plain] = np.concatenate(numbers), np.frombuffer(b"".join(others), "<u4")
+        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(values))
+
 
 def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -174,8 +174,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
 
         def step(keys: pa.Array, texts: pa.Array) -> dict:
             out: dict[str, list] = {name: [] for name in schema.names}
-            for key, text in zip(keys.to_pylist(), texts.to_pylist()):
-                ids = encoder.ids(text) + end
+            for key, ids in zip(keys.to_pylist(), encoder.ids_of_all(texts)):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     for name, value in zip(schema.names, (key, piece, at // 4, len(part) // 4, zlib.crc32(part))):
