@@ -1,30 +1,65 @@
-"""Structure of the trade network: who is connected, who matters, who trades together."""
+"""Structure of the trade network: who is connected, who matters, who trades together.
+
+Steps that repeat until nothing changes work on numbers instead of addresses.  Traders are
+numbered in the order of their addresses, so the least number stands for the least address.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tradegraph.functions.time import to_ms
 from tradegraph.operators.components import connected_components
-from tradegraph.operators.metrics import view_trade_pairs
+from tradegraph.operators.distributions import global_positions
+from tradegraph.operators.metrics import pair_runs
 from tradegraph.plans.views import VIEW_KEY, Views
 from tradegraph.session import stored
 
+NUMBER_BITS = 40
 DAMPING = 0.85
 # Steps planned together before their result is written and checked.
 STEPS = 5
 SETTLED = 1e-5
 
 
+def trader_numbers(ledger: DataFrame) -> DataFrame:
+    """``trader`` and ``number`` of every buyer and seller, numbered by address."""
+    traders = ledger.select(F.explode(F.array("buyer", "seller")).alias("trader")).distinct()
+    return stored(global_positions(traders, [F.col("trader")]).select("trader", F.col("position").alias("number")), "numbers")
+
+
+def with_numbers(ledger: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The times of all sales with their buyers and sellers as numbers."""
+    sales = ledger.select("ts", "buyer", "seller")
+    for side in ("buyer", "seller"):
+        named = numbers.select(F.col("trader").alias("_trader"), F.col("number").alias("_number"))
+        sales = sales.join(named, F.col(side).eqNullSafe(F.col("_trader"))).withColumn(side, F.col("_number")).drop("_trader", "_number")
+    return sales
+
+
 def trader_components(ledger: DataFrame, views: Views) -> DataFrame:
-    """Per view and trader: the least address in the trader's component and the component's size."""
-    pairs = stored(view_trade_pairs(ledger, views), "pairs")
-    member = lambda side: F.struct(*VIEW_KEY, F.col(side).alias("trader"))
-    groups = connected_components(pairs.select(member("buyer").alias("a"), member("seller").alias("b")))
-    groups = groups.select("id.*", F.col("component.trader").alias("component"))
-    traders = pairs.select(*VIEW_KEY, F.explode(F.array("buyer", "seller")).alias("trader")).distinct()
-    found = traders.join(groups, [*VIEW_KEY, "trader"], "left").withColumn("component", F.coalesce("component", "trader"))
-    sizes = found.groupBy(*VIEW_KEY, "component").agg(F.count(F.lit(1)).alias("traders"))
-    return found.join(sizes, [*VIEW_KEY, "component"]).select(*VIEW_KEY, "trader", "component", "traders")
+    """Per view and trader: the least address in the trader's component and the component's size.
+
+    A trader in a view is a single number, the view's in the high bits and the trader's in the low ones.
+    """
+    numbers = trader_numbers(ledger.where(views.prefilter("ts")))
+    windows = F.array(*[F.lit(to_ms(window)).cast("long") for window in views.windows])
+    runs = pair_runs(with_numbers(ledger.where(views.prefilter("ts")), numbers), views)
+    pairs = runs.select(F.explode(F.sequence("lo", "hi")).alias("view"), F.array_position(windows, F.col("window_ms")).alias("window"), "buyer", "seller")
+    view = F.shiftleft(F.col("view") * len(views.windows) + F.col("window") - 1, NUMBER_BITS)
+    pairs = stored(pairs.select((view + F.col("buyer")).alias("a"), (view + F.col("seller")).alias("b")), "pairs")
+    # Who only trades with themselves is in no pair of the components.
+    alone = pairs.where("a = b").select(F.col("a").alias("id"), F.col("a").alias("component"))
+    found = stored(connected_components(pairs).union(alone).groupBy("id").agg(F.min("component").alias("component")), "members")
+    number = lambda column: F.col(column).bitwiseAND(F.lit((1 << NUMBER_BITS) - 1)).alias("number")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("traders")).withColumn("number", number("component"))
+    sizes = sizes.join(numbers, "number").select("component", F.col("trader").alias("least"), "traders")
+    named = found.join(sizes, "component").select(number("id"), F.shiftright("id", NUMBER_BITS).alias("view"), "least", "traders").join(numbers, "number")
+    return named.select(
+        views.index_time(F.floor(F.col("view") / len(views.windows))).alias("view_ts"),
+        F.get(windows, F.col("view") % len(views.windows)).alias("window_ms"),
+        "trader", F.col("least").alias("component"), "traders",
+    )
 
 
 def trader_influence(ledger: DataFrame) -> DataFrame:
