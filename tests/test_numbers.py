@@ -24,3 +24,12 @@ def test_components_are_found_on_numbers(spark, monkeypatch):
     expected = [(2, 1, *row) for row in first] + [(2, 2, *row) for row in first] + [(3, 1, "a", "a", 2), (3, 1, "d", "a", 2)] + [(3, 2, *row) for row in both]
     assert sorted(map(tuple, rows)) == expected
     assert kinds == ["bigint", "bigint"]
+
+
+def test_communities_are_found_on_numbers(spark, monkeypatch):
+    kinds = {}
+    stored = influence.stored
+    monkeypatch.setattr(influence, "stored", lambda df, label: kinds.update({label: [kind for _, kind in df.dtypes]}) or stored(df, label))
+    rows = influence.trader_communities(ledger(spark)).collect()
+    assert {row.trader for row in rows} == set("abcdqxy")
+    assert kinds["ties"] == ["bigint"] * 3 and kinds["labels"] == ["bigint"] * 2

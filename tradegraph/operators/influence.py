@@ -104,8 +104,9 @@ def trader_communities(ledger: DataFrame) -> DataFrame:
     when no label changes, or when labels that were there before return, as two labellings can
     alternate for ever.  A community is named by one of its labels.
     """
+    numbers = trader_numbers(ledger)
     sides = [F.struct(F.col(one).alias("trader"), F.col(other).alias("partner")) for one, other in (("buyer", "seller"), ("seller", "buyer"))]
-    ties = ledger.select(F.inline(F.array(*sides))).groupBy("trader", "partner").agg(F.count(F.lit(1)).alias("sales"))
+    ties = with_numbers(ledger, numbers).select(F.inline(F.array(*sides))).groupBy("trader", "partner").agg(F.count(F.lit(1)).alias("sales"))
     ties = stored(ties, "ties")
     own = ties.groupBy("trader").agg(F.max("sales").alias("sales")).select("trader", F.col("trader").alias("partner"), "sales")
     ties = stored(ties.where("trader <> partner").union(own), "ties")
@@ -117,4 +118,7 @@ def trader_communities(ledger: DataFrame) -> DataFrame:
         best = F.min(F.struct((-F.col("sales")).alias("order"), "community"))
         labels = stored(votes.groupBy("trader").agg(best.alias("best")).select("trader", "best.community"), "labels")
         state = labels.agg(F.sum(F.xxhash64("trader", "community").cast("decimal(38,0)"))).first()[0]
-    return labels.join(labels.groupBy("community").agg(F.count(F.lit(1)).alias("traders")), "community").select("trader", "community", "traders")
+    sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("traders"))
+    sizes = sizes.join(numbers.select(F.col("number").alias("community"), F.col("trader").alias("name")), "community")
+    named = labels.withColumnRenamed("trader", "number").join(sizes, "community").join(numbers, "number")
+    return named.select("trader", F.col("name").alias("community"), "traders")
