@@ -1,8 +1,8 @@
-"""Repeated steps over the trade network pass numbers, not addresses, between tasks."""
+"""What the network metrics pass between tasks: numbers for addresses, and no row per view."""
 
 from datetime import timedelta
 
-from tradegraph.operators import influence
+from tradegraph.operators import influence, metrics
 from tradegraph.plans.views import Views
 
 # Made up for the test: two chains of traders on one day, one trader alone, a link the day after.
@@ -33,3 +33,12 @@ def test_communities_are_found_on_numbers(spark, monkeypatch):
     rows = influence.trader_communities(ledger(spark)).collect()
     assert {row.trader for row in rows} == set("abcdqxy")
     assert kinds["ties"] == ["bigint"] * 3 and kinds["labels"] == ["bigint"] * 2
+
+
+def test_views_are_expanded_after_the_last_shuffle(spark):
+    views = Views.range("2021-01-01 00:00:00", "2021-01-31 00:00:00", windows=(timedelta(days=30),))
+    sales = ledger(spark).selectExpr("*", "cast(1 as decimal(38,18)) as price_usd", "'asset' as asset", "1L as seq", "'c' as collection", "'k' as category")
+    for metric in (metrics.trade_counts,):
+        plan = metric(sales, views)._jdf.queryExecution().executedPlan().toString()
+        # The plan is printed from the last step down; the first sequence is the expansion to views.
+        assert "Exchange" not in plan[: plan.index("explode(sequence(")], metric.__name__

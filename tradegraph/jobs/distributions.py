@@ -245,7 +245,7 @@ FROM view_strength
 
 def strength_ccdf_table(strength: DataFrame, groups: list[str]) -> DataFrame:
     """Strength and activity tail probabilities (11 places) and group totals."""
-    strength = materialize(strength)
+    strength = stored(strength, "strength")
     s = dist.with_tail_probability(strength, "strength", groups, 11, "strength_cumulative_probability")
     a = dist.with_tail_probability(s, "activity", groups, 11, "activity_cumulative_probability")
     return a.select(

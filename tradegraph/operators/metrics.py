@@ -50,6 +50,15 @@ def _roles(sales: DataFrame, extra: list[str] | None = None) -> DataFrame:
 MEASURES = [f"{m}_{n}" for m in ("spent", "gained") for n in PARTS] + ["purchased", "sold"]
 
 
+def views_by_trader(grouped: DataFrame, views: Views) -> DataFrame:
+    """One row per view from rows already grouped by trader and set of views.
+
+    The few grouped rows are shuffled by trader before they are repeated for each view, so
+    figures per view and trader are found where the rows are made.
+    """
+    return explode_views(grouped.repartition("trader"), views)
+
+
 def trader_strength(ledger: DataFrame, views: Views) -> DataFrame:
     """Per view and trader: USD spent and gained, purchases, sales, strength and active days.
 
@@ -82,7 +91,7 @@ def trade_counts(ledger: DataFrame, views: Views) -> DataFrame:
     sales = with_view_set(ledger.select("ts", "buyer", "seller"), views).withColumn("date", utc_date("ts"))
     ends = sales.select(VIEWS_COL, "date", F.explode(F.array("buyer", "seller")).alias("trader"))
     per_day = ends.groupBy(VIEWS_COL, "trader", "date").agg(F.count(F.lit(1)).alias("trades"))
-    return explode_views(per_day, views).groupBy(*VIEW_KEY, "trader").agg(
+    return views_by_trader(per_day, views).groupBy(*VIEW_KEY, "trader").agg(
         F.sum("trades").cast("long").alias("strength"), F.count_distinct("date").cast("long").alias("activity")
     )
 
