@@ -38,7 +38,7 @@ def test_communities_are_found_on_numbers(spark, monkeypatch):
 def test_views_are_expanded_after_the_last_shuffle(spark):
     views = Views.range("2021-01-01 00:00:00", "2021-01-31 00:00:00", windows=(timedelta(days=30),))
     sales = ledger(spark).selectExpr("*", "cast(1 as decimal(38,18)) as price_usd", "'asset' as asset", "1L as seq", "'c' as collection", "'k' as category")
-    for metric in (metrics.trade_counts,):
+    for metric in (metrics.trade_counts, metrics.trader_strength, metrics.portfolio_strings):
         plan = metric(sales, views)._jdf.queryExecution().executedPlan().toString()
         # The plan is printed from the last step down; the first sequence is the expansion to views.
         assert "Exchange" not in plan[: plan.index("explode(sequence(")], metric.__name__

@@ -71,7 +71,7 @@ def trader_strength(ledger: DataFrame, views: Views) -> DataFrame:
         .groupBy(VIEWS_COL, "trader", "date")
         .agg(*[F.sum(m).alias(m) for m in MEASURES])
     )
-    totals = explode_views(per_day, views).groupBy(*VIEW_KEY, "trader").agg(
+    totals = views_by_trader(per_day, views).groupBy(*VIEW_KEY, "trader").agg(
         *[F.sum(m).alias(m) for m in MEASURES], F.count_distinct("date").alias("activity")
     )
     return totals.select(
@@ -245,7 +245,7 @@ def trader_portfolio(ledger: DataFrame, views: Views) -> DataFrame:
     )
     grouped = roles.groupBy(VIEWS_COL, "trader", "role", "collection", "category").agg(F.count(F.lit(1)).alias("trades"))
     return (
-        explode_views(grouped, views)
+        views_by_trader(grouped, views)
         .groupBy(*VIEW_KEY, "trader", "role", "collection", "category")
         .agg(F.sum("trades").cast("long").alias("trades"))
     )
