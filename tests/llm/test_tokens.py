@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tradegraph.llm import elias_fano
+from tradegraph.llm import elias_fano, encoding
 from tradegraph.llm.encoding import WordEncoder
 from tradegraph.llm.packing import Placement, cut_documents, pack_documents, plan_bins
 from tradegraph.llm.text import tokenizer_path
@@ -33,6 +33,20 @@ def test_ids_of_many_texts_equal_the_library(path):
     assert found == [library.encode(text or "", add_special_tokens=False).ids for text in given.to_pylist()]
 
 
+def test_ids_do_not_depend_on_the_parts(monkeypatch):
+    encoder, given = WordEncoder(open(WORDS).read()), pa.array([None, *texts()])
+    whole = list(encoder.ids_of_all(given))
+    monkeypatch.setattr(encoding, "TOGETHER_BYTES", 5000)
+    monkeypatch.setattr(encoding, "PART_BYTES", 300)
+    assert list(encoder.ids_of_all(given)) == whole
+
+
+def test_encoding_many_texts_takes_less_memory_than_the_texts():
+    encoder, given = WordEncoder(open(WORDS).read()), pa.array(["one more plain text of short words " * 60] * 7000)
+    before = pa.total_allocated_bytes()
+    assert max(pa.total_allocated_bytes() - before for _ in encoder.ids_of_all(given)) < given.nbytes
+
+
 def test_rare_words_are_not_remembered():
     encoder = WordEncoder(open(WORDS).read())
     rng = random.Random(5)

@@ -34,6 +34,8 @@ PLAIN_PART = f"^({LETTERS}+|{MARKS}+)$"
 WORD_END = "</w>"
 # Texts are encoded together up to this size, and so many of their different words at once.
 TOGETHER_BYTES, TOGETHER_WORDS = 1 << 24, 1 << 14
+# They are split into words, and the words' ids put together, in parts of this size.
+PART_BYTES = 1 << 20
 
 
 class WordEncoder(dict):
@@ -96,22 +98,25 @@ class WordEncoder(dict):
         """The ids of each text.
 
         Where tokens end at every blank, the different words of many texts are encoded in one
-        go and none is remembered, so a corpus full of rare words needs no more memory.
+        go and none is remembered, so a corpus full of rare words needs no more memory.  Only
+        the words' numbers are held for all these texts, their ids for one part at a time.
         """
         if not self.drops_space:
             yield from map(self.ids, texts.to_pylist())
             return
         size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        cuts = [0, *(np.flatnonzero(np.diff(size // TOGETHER_BYTES)) + 1).tolist(), len(texts)]
-        for first, last in zip(cuts, cuts[1:]):
-            words = pc.ascii_split_whitespace(pc.fill_null(texts.slice(first, last - first), ""))
-            coded = words.flatten().dictionary_encode()
-            ids = self.word_ids(coded.dictionary).take(coded.indices)
-            starts = words.offsets.to_numpy() - words.offsets[0].as_py()
-            places = ids.offsets.to_numpy()[starts].tolist()
-            values = ids.values.to_numpy()
-            for start, end in zip(places, places[1:]):
-                yield values[start:end].tobytes()
+        for first, last in ranges(size, 0, len(texts), TOGETHER_BYTES):
+            parts = [numbered_words(texts.slice(at, end - at)) for at, end in ranges(size, first, last, PART_BYTES)]
+            different = pa.chunked_array([words for words, _, _ in parts], texts.type).dictionary_encode().combine_chunks()
+            known = self.word_ids(different.dictionary)
+            passed = 0
+            for words, numbers, starts in parts:
+                ids = known.take(different.indices.slice(passed, len(words))).take(numbers)
+                passed += len(words)
+                places = ids.offsets.to_numpy()[starts].tolist()
+                values = ids.values.to_numpy()
+                for start, end in zip(places, places[1:]):
+                    yield values[start:end].tobytes()
 
     def word_ids(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word; letters and the marks after them are looked up apart."""
@@ -138,5 +143,18 @@ class WordEncoder(dict):
         return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(values))
 
 
+def ranges(size: np.ndarray, first: int, last: int, most: int) -> list[tuple[int, int]]:
+    """Cut the texts ``first`` to ``last`` about every ``most`` bytes; ``size`` sums the texts' bytes."""
+    cuts = [first, *(np.flatnonzero(np.diff(size[first:last] // most)) + first + 1).tolist(), last]
+    return list(zip(cuts, cuts[1:]))
+
+
+def numbered_words(texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The different words of some texts, the number of each word in turn, and where each text's words start."""
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    coded = words.flatten().dictionary_encode()
+    return coded.dictionary, coded.indices, words.offsets.to_numpy() - words.offsets[0].as_py()
+
+
 def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tradegraph.llm.shingles import SKETCH_SIZE, mixed, sequence_hash, shingles, sketch, word_hashes
-from tradegraph.llm.text import key_field, map_columns
+from tradegraph.llm.text import key_field, map_columns, release_memory
 from tradegraph.operators.components import connected_components
 from tradegraph.session import stored
 
@@ -85,6 +85,8 @@ def branch(entries: DataFrame, similarity: float) -> DataFrame:
             chosen, children = selected(node[:, None], tokens, SHARED_BELOW, similarity)
             row, place = np.nonzero(chosen)
             yield pa.RecordBatch.from_arrays([pa.array(children[row, place]), batch.column("id").take(pa.array(row)), batch.column("payload").take(pa.array(row))], schema=arrow)
+            del batch
+            release_memory()
 
     return entries.mapInArrow(run, entries.schema)
 
@@ -186,7 +188,11 @@ def links_within(entries: DataFrame, compare: Callable[[list[bytes]], Callable])
                 ids.append(name)
                 payloads.append(payload)
             yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema=arrow)
+            del batch
+            release_memory()
         yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in close()], schema=arrow)
+        ids, payloads = [], []
+        release_memory()
 
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 

@@ -30,6 +30,12 @@ def pieces(text: str) -> list[str]:
     return AFTER_VISIBLE.split(text) if RARE_SPACE.search(text) else PIECES.findall(text)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, since Spark keeps a Python worker and what it holds for later tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_columns(df: DataFrame, inputs: list[str], schema: StructType, start: Callable[[], Callable[..., dict]]) -> DataFrame:
     """Run Python over Arrow batches holding only the named columns.
 
@@ -42,6 +48,8 @@ def map_columns(df: DataFrame, inputs: list[str], schema: StructType, start: Cal
         step = start()
         for batch in batches:
             yield pa.RecordBatch.from_pydict(step(*batch.columns), schema=arrow)
+            del batch
+            release_memory()
 
     return df.select(*inputs).mapInArrow(run, schema)
 
@@ -53,6 +61,8 @@ def keep_rows(df: DataFrame, column: str, start: Callable[[], Callable[[pa.Array
         test = start()
         for batch in batches:
             yield batch.filter(pa.array(test(batch.column(batch.schema.get_field_index(column))), pa.bool_()))
+            del batch
+            release_memory()
 
     return df.mapInArrow(run, df.schema)
 
